@@ -116,3 +116,134 @@ positions_gained = _season_job("positions_gained")
 reliability_by_constructor = _season_job("reliability_by_constructor")
 driver_team_stints = _season_job("driver_team_stints")
 longest_streaks = _season_job("longest_streaks")
+
+
+# --- stored pipeline -----------------------------------------------------------
+
+def lakehouse(spark: SparkSession, warehouse: str | None = None):
+    from pitwall.plans.lakehouse import Lakehouse
+    return Lakehouse(spark, warehouse or new_warehouse(spark))
+
+
+def register_raw_tables(spark: SparkSession, landing_dir: str, database: str = "raw") -> DataFrame:
+    """Register the eight landing feeds as raw tables queried in place; rows per table."""
+    from pitwall.sources.catalog import register_raw_tables as register
+    return register(Landing(spark, landing_dir), database)
+
+
+def _ingest_dimension(name: str):
+    def job(spark: SparkSession, landing_dir: str, file_date: str = "2021-03-21",
+            warehouse: str | None = None) -> DataFrame:
+        from pitwall.plans.lakehouse import load_dimension
+        lh = lakehouse(spark, warehouse)
+        load_dimension(lh, Landing(spark, landing_dir), name, file_date)
+        return lh.read(name)
+    job.__name__ = f"ingest_{name}"
+    job.__doc__ = f"Replace the processed {name} table with one batch's cleaned snapshot."
+    return job
+
+
+def _ingest_fact(name: str):
+    def job(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+        from pitwall.plans.lakehouse import ingest_steps, run_steps
+        lh = lakehouse(spark, warehouse)
+        landing = Landing(spark, landing_dir)
+        run_steps(lh, ingest_steps(lh, landing, landing.batches(name), facts=(name,)))
+        return lh.read(name)
+    job.__name__ = f"ingest_{name}"
+    job.__doc__ = f"Fold every {name} batch, in date order, into the processed {name} table."
+    return job
+
+
+ingest_circuits = _ingest_dimension("circuits")
+ingest_races = _ingest_dimension("races")
+ingest_constructors = _ingest_dimension("constructors")
+ingest_drivers = _ingest_dimension("drivers")
+ingest_results = _ingest_fact("results")
+ingest_pit_stops = _ingest_fact("pit_stops")
+ingest_lap_times = _ingest_fact("lap_times")
+ingest_qualifying = _ingest_fact("qualifying")
+
+
+def backfill_ingest(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the processed layer; rows per (table, file_date)."""
+    from pitwall.plans import lakehouse as lhm
+    return lhm.backfill_ingest(lakehouse(spark, warehouse), Landing(spark, landing_dir))
+
+
+def backfill_presentation(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the processed layer if needed, then the presentation layer; rows per (table, season)."""
+    from pitwall.plans import lakehouse as lhm
+    lh = lakehouse(spark, warehouse)
+    landing = Landing(spark, landing_dir)
+    lhm.backfill_ingest(lh, landing)
+    return lhm.backfill_presentation(lh, landing)
+
+
+def rebuild_layers(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Drop and reload both derived layers; rows per (layer, table)."""
+    from pitwall.plans import lakehouse as lhm
+    return lhm.rebuild_layers(lakehouse(spark, warehouse), Landing(spark, landing_dir))
+
+
+def resume_backfill(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Finish a (possibly stopped) backfill in ``warehouse``; rows per (layer, table)."""
+    from pitwall.plans import lakehouse as lhm
+    return lhm.resume_backfill(lakehouse(spark, warehouse), Landing(spark, landing_dir))
+
+
+def run_batch(spark: SparkSession, landing_dir: str, file_date: str = "2021-04-18",
+              warehouse: str | None = None) -> DataFrame:
+    """Load one landing batch end to end; what it wrote per table."""
+    from pitwall.plans import lakehouse as lhm
+    return lhm.run_batch(lakehouse(spark, warehouse), Landing(spark, landing_dir), file_date)
+
+
+# --- audits and history ---------------------------------------------------------
+
+def quarantine_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows the ingest rules set aside, per feed, batch and reason."""
+    from pitwall.plans import quality
+    return quality.quarantine_report(Landing(spark, landing_dir))
+
+
+def results_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per results batch: null keys, repeats, dropped pairs and unknown references."""
+    from pitwall.plans import quality
+    return quality.results_quality_report(Landing(spark, landing_dir))
+
+
+def orphan_results(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Current results that the presentation joins drop, with the first missing link."""
+    from pitwall.plans import quality
+    return quality.orphan_results(processed(spark, landing_dir))
+
+
+def batch_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Change feed of the processed results table, batch by batch."""
+    from pitwall.plans import history
+    return history.batch_changes(processed(spark, landing_dir))
+
+
+def dimension_snapshot_diff(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Ids added, removed or changed between consecutive dimension snapshots."""
+    from pitwall.plans import history
+    return history.dimension_snapshot_diff(processed(spark, landing_dir))
+
+
+def driver_history_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Versioned history of drivers across the landing snapshots."""
+    from pitwall.plans import history
+    return history.driver_history_versions(processed(spark, landing_dir))
+
+
+def standings_as_of_batch(spark: SparkSession, landing_dir: str, as_of: str = "2021-03-28") -> DataFrame:
+    """Driver standings as they stood after an earlier batch."""
+    from pitwall.plans import history
+    return history.standings_as_of_batch(Landing(spark, landing_dir), as_of)
+
+
+def season_champions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Drivers' and constructors' champions of each season."""
+    from pitwall.plans import history
+    return history.season_champions(processed(spark, landing_dir))

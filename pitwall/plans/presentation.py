@@ -22,12 +22,14 @@ CALCULATED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "rac
                       "calculated_points", "created_date", "updated_date"]
 
 
-def join_dimensions(results: DataFrame, proc: Processed) -> DataFrame:
+def join_dimensions(results: DataFrame, proc) -> DataFrame:
     """Widen result rows with race, circuit, driver and team attributes.
 
     Inner joins: a result whose race, driver or constructor is unknown, or
     whose race is at an unknown circuit, drops out.  Dimensions hold one row
-    per id, so no row is multiplied.  Join strategy is left to the planner
+    per id, so no row is multiplied.  ``proc`` is anything with a
+    ``dimension(name)`` method: the computed processed layer or a stored one.
+    Join strategy is left to the planner
     (a dimension is broadcast only when its measured size is under the
     broadcast threshold).
     """
@@ -42,7 +44,7 @@ def join_dimensions(results: DataFrame, proc: Processed) -> DataFrame:
             .join(drivers, "driver_id").join(teams, "constructor_id"))
 
 
-def widen_results(results: DataFrame, proc: Processed) -> DataFrame:
+def widen_results(results: DataFrame, proc) -> DataFrame:
     """Result rows -> race_results rows (one per race and driver, latest batch first)."""
     wide = join_dimensions(results, proc).withColumnRenamed("time", "race_time")
     keep = [c for c in RACE_RESULTS_COLUMNS if c != "ingestion_date"] + ["result_id"]
@@ -69,7 +71,7 @@ def constructor_standings(race_results_df: DataFrame) -> DataFrame:
     return competition_rank(totals, [("total_points", True), ("wins", True)], ["race_year"])
 
 
-def scored_rows(batch_results: DataFrame, proc: Processed, cutoff: int = 10) -> DataFrame:
+def scored_rows(batch_results: DataFrame, proc, cutoff: int = 10) -> DataFrame:
     """Top-``cutoff`` finishes of known races, drivers, teams and circuits, scored."""
     top = batch_results.filter(F.col("position") <= cutoff)
     wide = join_dimensions(top, proc)

@@ -57,6 +57,7 @@ def build_session(master: str = "local[*]", app: str = "pitwall", shuffle_partit
     """Build a session for command-line runs and tests (the UI stays off)."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for key, value in {**JOB_CONF, **(extra or {})}.items():

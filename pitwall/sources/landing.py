@@ -55,6 +55,7 @@ class Landing:
     spark: SparkSession
     root: str
     layout: str = "tables"
+    as_of: str | None = None   # ignore batches after this one, as if they never landed
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -64,6 +65,8 @@ class Landing:
         feed = FEEDS[name]
         if self.layout == "tables":
             df = self.spark.read.schema(with_file_date(feed.schema)).parquet(self.path(name))
+            if self.as_of is not None:
+                df = df.filter(F.col("file_date") <= self.as_of)
             return df if file_date is None else df.filter(F.col("file_date") == file_date)
         if file_date is not None:
             return scan_batch(self.spark, self.root, file_date, feed)
@@ -79,10 +82,12 @@ class Landing:
         if self.layout == "tables":
             rows = (self.spark.read.schema(StructType([StructField("file_date", StringType(), True)]))
                     .parquet(self.path(name)).distinct().collect())
-            return sorted(r.file_date for r in rows if r.file_date is not None)
+            return sorted(r.file_date for r in rows
+                          if r.file_date is not None and (self.as_of is None or r.file_date <= self.as_of))
         listing = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
         fs = listing.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return sorted(s.getPath().getName() for s in fs.listStatus(listing) if s.isDirectory())
+        names = sorted(s.getPath().getName() for s in fs.listStatus(listing) if s.isDirectory())
+        return [n for n in names if self.as_of is None or n <= self.as_of]
 
     def first_batch(self, name: str) -> str:
         return self.batches(name)[0]
