@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import presentation as pres
-from pitwall.plans import reports, seasons
+from pitwall.plans import laps, pits, reports, seasons
 from pitwall.plans.processed import Processed
 from pitwall.session import checkpoint_root
 from pitwall.sources.landing import Landing
@@ -91,14 +91,19 @@ def top_team_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # --- season and career summaries ---------------------------------------------
 
-def _season_job(name: str):
+def _processed_job(module, name: str):
+    """A job that runs ``module.name`` over the processed layer of a landing folder."""
     def job(spark: SparkSession, landing_dir: str) -> DataFrame:
-        return getattr(seasons, name)(processed(spark, landing_dir))
+        return getattr(module, name)(processed(spark, landing_dir))
     job.__name__ = name
-    job.__doc__ = getattr(seasons, name).__doc__
+    job.__doc__ = getattr(module, name).__doc__
     return job
 
 
+def _season_job(name: str):
+    return _processed_job(seasons, name)
+
+
 driver_season_summary = _season_job("driver_season_summary")
 constructor_season_summary = _season_job("constructor_season_summary")
 championship_progression = _season_job("championship_progression")
@@ -247,3 +252,24 @@ def season_champions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Drivers' and constructors' champions of each season."""
     from pitwall.plans import history
     return history.season_champions(processed(spark, landing_dir))
+
+
+# --- lap and pit-stop analytics ---------------------------------------------------
+
+lap_time_stats = _processed_job(laps, "lap_time_stats")
+fastest_lap_per_race = _processed_job(laps, "fastest_lap_per_race")
+laps_led = _processed_job(laps, "laps_led")
+overtakes_per_race = _processed_job(laps, "overtakes_per_race")
+gap_to_leader = _processed_job(laps, "gap_to_leader")
+lap_chart = _processed_job(laps, "lap_chart")
+safety_car_laps = _processed_job(laps, "safety_car_laps")
+top_fastest_laps_per_circuit = _processed_job(laps, "top_fastest_laps_per_circuit")
+lap_time_percentiles = _processed_job(laps, "lap_time_percentiles")
+race_time_reconciliation = _processed_job(laps, "race_time_reconciliation")
+lap_time_text_check = _processed_job(laps, "lap_time_text_check")
+final_lap_position_check = _processed_job(laps, "final_lap_position_check")
+pit_stop_summary = _processed_job(pits, "pit_stop_summary")
+team_pit_performance = _processed_job(pits, "team_pit_performance")
+stints = _processed_job(pits, "stints")
+tyre_degradation = _processed_job(pits, "tyre_degradation")
+pit_loss_by_circuit = _processed_job(pits, "pit_loss_by_circuit")
