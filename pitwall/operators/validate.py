@@ -47,7 +47,8 @@ def dimension_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     winner = F.struct(F.col(feed.keep_smallest).isNull().alias("_null_last"),
                       *[F.col(c) for c in cols])
     best = distinct.groupBy(BATCH, key).agg(F.min(winner).alias("_w"))
-    return best.select(*[F.col(f"_w.{c}").alias(c) for c in cols])
+    # Grouping keys come straight from the group so filters on them reach the scan.
+    return best.select(*[F.col(c) if c in (BATCH, key) else F.col(f"_w.{c}").alias(c) for c in cols])
 
 
 def results_survivors(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -72,8 +73,9 @@ def fact_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     grouped = (raw.select(*cols).filter(_not_null(feed.id_cols))
                .groupBy(BATCH, *feed.conflict_cols)
                .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi")))
+    group = (BATCH, *feed.conflict_cols)
     return grouped.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        *[F.col(f"_lo.{c}").alias(c) for c in cols])
+        *[F.col(c) if c in group else F.col(f"_lo.{c}").alias(c) for c in cols])
 
 
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -143,7 +143,8 @@ def load_fact(lh: Lakehouse, landing: Landing, name: str, file_date: str) -> Non
     rows = stamp_ingestion(conform(validate.fact_rows(raw, feed), feed))
     rows = rows.withColumn(BUCKET, lh.bucket(F.col("race_id"))).persist()
     try:
-        upsert_rows(rows, lh.table(name), feed.merge_keys, [BUCKET])
+        # Validation leaves one row per key, so the duplicate check is skipped.
+        upsert_rows(rows, lh.table(name), feed.merge_keys, [BUCKET], verify_unique=False)
     finally:
         rows.unpersist()
     write_quarantine(lh, raw, name)
@@ -161,7 +162,7 @@ def present_race_results(lh: Lakehouse, file_date: str) -> None:
     """Widen the results a batch last wrote and upsert them by race and driver."""
     batch = lh.read("results").filter(F.col("file_date") == file_date)
     rows = pres.widen_results(batch, lh)
-    upsert_rows(rows, lh.table("race_results"), ["race_id", "driver_id"], ["race_year"])
+    upsert_rows(rows, lh.table("race_results"), ["race_id", "driver_id"], ["race_year"], verify_unique=False)
 
 
 def present_standings(lh: Lakehouse, file_date: str, which: str) -> None:
@@ -179,7 +180,7 @@ def present_calculated(lh: Lakehouse, file_date: str) -> None:
     batch = lh.read("results").filter(F.col("file_date") == file_date)
     scored = pres.scored_rows(batch, lh).drop("file_date")
     upsert_columns(scored, table, ["driver_id", "race_id"], ["position", "points", "calculated_points"],
-                   ["race_year"])
+                   ["race_year"], verify_unique=False)
 
 
 PRESENT_STEPS: dict[str, Callable[[Lakehouse, str], None]] = {

@@ -151,8 +151,8 @@ def points_share_by_season(proc: Processed) -> DataFrame:
     """Each driver's share of all points awarded in the season."""
     per_driver = proc.entries().groupBy("race_year", "driver_id").agg(
         F.sum(F.coalesce("points", F.lit(0.0))).alias("points"))
-    season = per_driver.groupBy("race_year").agg(F.sum("points").alias("season_points"))
-    return (per_driver.join(season, "race_year")
+    season = per_driver.groupBy(F.col("race_year").alias("_year")).agg(F.sum("points").alias("season_points"))
+    return (per_driver.join(season, per_driver["race_year"].eqNullSafe(season["_year"])).drop("_year")
             .withColumn("share", F.try_divide(F.col("points"), F.col("season_points"))))
 
 
@@ -353,7 +353,7 @@ RELIABILITY_BY_CONSTRUCTOR_SQL = f"WITH {PROCESSED_LAYER_SQL} " + """SELECT race
                    OR position_text IN ('R', 'D', 'W'))) AS other,
   count(*) FILTER (WHERE position_text = 'R') / count(*) AS retirement_rate FROM entries GROUP BY ALL"""
 
-_ORDERED = "ORDER BY race_year, round NULLS FIRST, race_id"
+_ORDERED = "ORDER BY race_year NULLS FIRST, round NULLS FIRST, race_id"
 DRIVER_TEAM_STINTS_SQL = f"WITH {PROCESSED_LAYER_SQL}, " + f"""e AS (SELECT *, CASE WHEN lag(constructor_id)
   OVER (PARTITION BY driver_id {_ORDERED}) = constructor_id THEN 0 ELSE 1 END AS chg
   FROM entries WHERE constructor_id IS NOT NULL),

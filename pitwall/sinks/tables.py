@@ -77,8 +77,12 @@ def _touched(df: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
 
 
 def _in_partitions(partition_by: Sequence[str], values: list[tuple]) -> Column:
+    """Rows of the listed partitions; a NULL partition value matches the NULL partition."""
     if len(partition_by) == 1:
-        return F.col(partition_by[0]).isin([v[0] for v in values])
+        col = F.col(partition_by[0])
+        present = [v[0] for v in values if v[0] is not None]
+        cond = col.isin(present) if present else F.lit(False)
+        return cond | col.isNull() if len(present) < len(values) else cond
     cond = F.lit(False)
     for v in values:
         one = F.lit(True)
@@ -102,14 +106,17 @@ def _and(conds: list[Column]) -> Column:
     return out
 
 
-def upsert_rows(df: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
+def upsert_rows(df: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str],
+                verify_unique: bool = True) -> None:
     """Replace target rows whose key matches a source row, insert the rest, delete nothing.
 
     Keys match null-safely, so a replayed batch never duplicates a row.  The
     partition column must be a function of the key.  Only the partitions the
-    source touches are read and rewritten.
+    source touches are read and rewritten.  ``verify_unique=False`` skips the
+    duplicate-key check for sources that are unique by construction.
     """
-    check_unique(df, keys)
+    if verify_unique:
+        check_unique(df, keys)
     if create_partitioned_table(df, table, partition_by):
         return
     spark = df.sparkSession
@@ -125,14 +132,15 @@ def upsert_rows(df: DataFrame, table: str, keys: Sequence[str], partition_by: Se
 
 
 def upsert_columns(df: DataFrame, table: str, keys: Sequence[str], update_cols: Sequence[str],
-                   partition_by: Sequence[str], now: Column | None = None) -> None:
+                   partition_by: Sequence[str], now: Column | None = None, verify_unique: bool = True) -> None:
     """Column-level merge: matched rows get ``update_cols`` and ``updated_date``.
 
     Inserted rows get ``created_date`` and a NULL ``updated_date``.  Matches are
     detected with a marker column, not ``coalesce``, so an update to NULL sticks.
     """
     now = F.current_timestamp() if now is None else now
-    check_unique(df, keys)
+    if verify_unique:
+        check_unique(df, keys)
     spark = df.sparkSession
     src = df.withColumn("created_date", now).withColumn("updated_date", F.lit(None).cast("timestamp"))
     if create_partitioned_table(src, table, partition_by):
