@@ -150,10 +150,10 @@ def _ingest_dimension(name: str):
 
 def _ingest_fact(name: str):
     def job(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
-        from pitwall.plans.lakehouse import ingest_steps, run_steps
+        from pitwall.plans.lakehouse import ingest_waves, run_waves
         lh = lakehouse(spark, warehouse)
         landing = Landing(spark, landing_dir)
-        run_steps(lh, ingest_steps(lh, landing, landing.batches(name), facts=(name,)))
+        run_waves(lh, ingest_waves(lh, landing, landing.batches(name), facts=(name,)))
         return lh.read(name)
     job.__name__ = f"ingest_{name}"
     job.__doc__ = f"Fold every {name} batch, in date order, into the processed {name} table."

@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from pitwall.functions.columns import stamp_ingestion
 from pitwall.operators import validate
 from pitwall.plans import presentation as pres
 from pitwall.plans.processed import conform
+from pitwall.session import session_conf
 from pitwall.sinks.tables import (overwrite_partitions, overwrite_table, upsert_columns, upsert_rows,
                                   write_declared_schema)
 from pitwall.sources.landing import Landing
@@ -109,8 +112,23 @@ class Lakehouse:
             return set()
         return {(r.step, r.file_date) for r in self.spark.table(self.table("load_steps")).collect()}
 
+    def forget(self, steps: list[tuple[str, str]]) -> None:
+        """Drop step records so those steps run again (the log is rewritten whole; it is tiny)."""
+        if not self.exists("load_steps") or not steps:
+            return
+        log = self.spark.table(self.table("load_steps"))
+        drop = self.spark.createDataFrame(steps, "step string, file_date string")
+        kept = log.join(drop, ["step", "file_date"], "left_anti").collect()
+        self.spark.sql(f"DROP TABLE {self.table('load_steps')}")
+        self.record_all([(r.step, r.file_date) for r in kept])
+
     def record(self, step: str, file_date: str) -> None:
-        row = self.spark.createDataFrame([(step, file_date)], "step string, file_date string")
+        self.record_all([(step, file_date)])
+
+    def record_all(self, steps: list[tuple[str, str]]) -> None:
+        if not steps:
+            return
+        row = self.spark.createDataFrame(steps, "step string, file_date string")
         row = row.withColumn("completed_at", F.current_timestamp())
         if self.exists("load_steps"):
             row.write.mode("append").insertInto(self.table("load_steps"))
@@ -120,24 +138,30 @@ class Lakehouse:
 
 # -- processed layer loads ------------------------------------------------------
 
-def write_quarantine(lh: Lakehouse, raw: DataFrame, name: str) -> None:
-    """Keep the rows a load set aside, per feed and batch (replayed loads overwrite)."""
-    rejected = validate.quarantined_rows(raw, FEEDS[name])
-    overwrite_partitions(rejected.select("reason", "record", "feed", "file_date"), lh.table("quarantine"),
-                         ["feed", "file_date"])
+def load_dimension(lh: Lakehouse, landing: Landing, name: str, file_date: str,
+                   keep_quarantine: bool = True) -> DataFrame:
+    """Replace a processed dimension with one batch's cleaned snapshot.
 
-
-def load_dimension(lh: Lakehouse, landing: Landing, name: str, file_date: str) -> None:
-    """Replace a processed dimension with one batch's cleaned snapshot."""
+    Returns the rejected rows; they are written to the quarantine table unless
+    the caller batches that write (``keep_quarantine=False``).
+    """
     feed = FEEDS[name]
     raw = landing.feed(name, file_date)
     rows = stamp_ingestion(conform(validate.dimension_rows(raw, feed), feed))
     overwrite_table(rows, lh.table(name))
-    write_quarantine(lh, raw, name)
+    return _quarantine(lh, raw, name, keep_quarantine)
 
 
-def load_fact(lh: Lakehouse, landing: Landing, name: str, file_date: str) -> None:
-    """Validate one batch of a fact feed and upsert it by the table key."""
+def _quarantine(lh: Lakehouse, raw: DataFrame, name: str, write: bool) -> DataFrame:
+    rejected = validate.quarantined_rows(raw, FEEDS[name]).select("reason", "record", "feed", "file_date")
+    if write:
+        overwrite_partitions(rejected, lh.table("quarantine"), ["feed", "file_date"])
+    return rejected
+
+
+def load_fact(lh: Lakehouse, landing: Landing, name: str, file_date: str,
+              keep_quarantine: bool = True) -> DataFrame:
+    """Validate one batch of a fact feed and upsert it by the table key; returns rejected rows."""
     feed = FEEDS[name]
     raw = landing.feed(name, file_date)
     rows = stamp_ingestion(conform(validate.fact_rows(raw, feed), feed))
@@ -147,7 +171,7 @@ def load_fact(lh: Lakehouse, landing: Landing, name: str, file_date: str) -> Non
         upsert_rows(rows, lh.table(name), feed.merge_keys, [BUCKET], verify_unique=False)
     finally:
         rows.unpersist()
-    write_quarantine(lh, raw, name)
+    return _quarantine(lh, raw, name, keep_quarantine)
 
 
 # -- presentation layer ------------------------------------------------------------
@@ -192,44 +216,77 @@ PRESENT_STEPS: dict[str, Callable[[Lakehouse, str], None]] = {
 
 
 # -- step runner ------------------------------------------------------------------
+#
+# A step is (name, batch, action).  Steps of one *wave* write different tables
+# and do not read each other's output, so a wave's steps run as concurrent
+# Spark jobs on the session; waves run in order.  Loads return their rejected
+# rows, and each wave writes them, and its step records, in one write each, so
+# no two concurrent jobs ever write the same table.
 
-Step = tuple[str, str, Callable[[], None]]
+Step = tuple[str, str, Callable[[], DataFrame | None]]
+Wave = list[Step]
 
 
-def ingest_steps(lh: Lakehouse, landing: Landing, batches: list[str],
-                 dimension_batch: str | None = None, facts: tuple[str, ...] = FACTS) -> list[Step]:
-    steps: list[Step] = []
+def ingest_waves(lh: Lakehouse, landing: Landing, batches: list[str],
+                 dimension_batch: str | None = None, facts: tuple[str, ...] = FACTS) -> list[Wave]:
+    waves: list[Wave] = []
     if dimension_batch is not None:
-        for name in DIMENSIONS:
-            steps.append((f"ingest:{name}", dimension_batch,
-                          lambda n=name: load_dimension(lh, landing, n, dimension_batch)))
+        waves.append([(f"ingest:{name}", dimension_batch,
+                       lambda n=name: load_dimension(lh, landing, n, dimension_batch, keep_quarantine=False))
+                      for name in DIMENSIONS])
     for d in batches:
-        for name in facts:
-            steps.append((f"ingest:{name}", d, lambda n=name, d=d: load_fact(lh, landing, n, d)))
-    return steps
+        waves.append([(f"ingest:{name}", d, lambda n=name, d=d: load_fact(lh, landing, n, d, keep_quarantine=False))
+                      for name in facts])
+    return waves
 
 
-def present_steps(lh: Lakehouse, batches: list[str]) -> list[Step]:
-    return [(f"present:{name}", d, lambda f=fn, d=d: f(lh, d))
-            for d in batches for name, fn in PRESENT_STEPS.items()]
+def present_waves(lh: Lakehouse, batches: list[str]) -> list[Wave]:
+    waves: list[Wave] = []
+    for d in batches:
+        waves.append([("present:race_results", d, lambda d=d: present_race_results(lh, d))])
+        waves.append([(f"present:{name}", d, lambda f=PRESENT_STEPS[name], d=d: f(lh, d))
+                      for name in ("driver_standings", "constructor_standings", "calculated_race_results")])
+    return waves
 
 
-def run_steps(lh: Lakehouse, steps: list[Step], stop_after: int | None = None) -> int:
-    """Run steps in order, skipping those already recorded; returns how many ran.
+def run_waves(lh: Lakehouse, waves: list[Wave], stop_after: int | None = None, parallel: int = 4) -> int:
+    """Run waves in order, skipping recorded steps; returns how many steps ran.
 
     ``stop_after`` stops the run (raising :class:`Interrupted`) once that many
     steps have run, for rehearsing restarts.
     """
     done = lh.completed()
     ran = 0
-    for step, file_date, action in steps:
-        if (step, file_date) in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            raise Interrupted(f"stopped before {step} {file_date}")
-        action()
-        lh.record(step, file_date)
-        ran += 1
+    with session_conf(lh.spark):
+        for wave in waves:
+            todo = [step for step in wave if (step[0], step[1]) not in done]
+            if stop_after is not None:
+                todo = todo[:max(stop_after - ran, 0)]
+            if not todo:
+                if stop_after is not None and ran >= stop_after and any(
+                        (s[0], s[1]) not in done for s in wave):
+                    raise Interrupted(f"stopped after {ran} steps")
+                continue
+            with ThreadPoolExecutor(max_workers=min(parallel, len(todo))) as pool:
+                futures = [(step, pool.submit(step[2])) for step in todo]
+            finished, rejected, errors = [], [], []
+            for step, future in futures:
+                try:
+                    out = future.result()
+                    finished.append(step)
+                    if out is not None and step[0].startswith("ingest:"):
+                        rejected.append(out)
+                except Exception as exc:
+                    errors.append(exc)
+            if rejected:
+                overwrite_partitions(reduce(DataFrame.unionByName, rejected), lh.table("quarantine"),
+                                     ["feed", "file_date"])
+            lh.record_all([(step[0], step[1]) for step in finished])
+            ran += len(finished)
+            if errors:
+                raise errors[0]
+            if stop_after is not None and ran >= stop_after and len(todo) < len(wave):
+                raise Interrupted(f"stopped after {ran} steps")
     return ran
 
 
@@ -269,22 +326,22 @@ def layer_counts(lh: Lakehouse) -> DataFrame:
 def backfill_ingest(lh: Lakehouse, landing: Landing, stop_after: int | None = None) -> DataFrame:
     """Dimensions from the first batch, then every fact batch in date order."""
     batches = landing.batches("results")
-    run_steps(lh, ingest_steps(lh, landing, batches, dimension_batch=landing.first_batch("races")), stop_after)
+    run_waves(lh, ingest_waves(lh, landing, batches, dimension_batch=landing.first_batch("races")), stop_after)
     return load_audit(lh)
 
 
 def backfill_presentation(lh: Lakehouse, landing: Landing, stop_after: int | None = None) -> DataFrame:
     """Apply every batch, in date order, to the four presentation tables."""
-    run_steps(lh, present_steps(lh, landing.batches("results")), stop_after)
+    run_waves(lh, present_waves(lh, landing.batches("results")), stop_after)
     return presentation_audit(lh)
 
 
 def backfill(lh: Lakehouse, landing: Landing, stop_after: int | None = None) -> DataFrame:
     """The whole backfill: processed layer, then presentation layer; restartable."""
     batches = landing.batches("results")
-    steps = (ingest_steps(lh, landing, batches, dimension_batch=landing.first_batch("races"))
-             + present_steps(lh, batches))
-    run_steps(lh, steps, stop_after)
+    waves = (ingest_waves(lh, landing, batches, dimension_batch=landing.first_batch("races"))
+             + present_waves(lh, batches))
+    run_waves(lh, waves, stop_after)
     return layer_counts(lh)
 
 
@@ -309,10 +366,11 @@ def run_batch(lh: Lakehouse, landing: Landing, file_date: str) -> DataFrame:
     batches = landing.batches("results")
     earlier = [d for d in batches if d < file_date]
     first = landing.first_batch("races")
-    run_steps(lh, ingest_steps(lh, landing, earlier, dimension_batch=first) + present_steps(lh, earlier))
-    for step, d, action in ingest_steps(lh, landing, [file_date]) + present_steps(lh, [file_date]):
-        action()
-        lh.record(step, d)
+    run_waves(lh, ingest_waves(lh, landing, earlier, dimension_batch=first) + present_waves(lh, earlier))
+    for wave in ingest_waves(lh, landing, [file_date]) + present_waves(lh, [file_date]):
+        # The batch itself always runs, so a replay re-applies it.
+        lh.forget([(step, d) for step, d, _ in wave])
+        run_waves(lh, [wave])
     return batch_report(lh, file_date)
 
 
