@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import presentation as pres
-from pitwall.plans import laps, pits, reports, seasons
+from pitwall.plans import graphs, laps, pits, reports, seasons, sketches
 from pitwall.plans.processed import Processed
 from pitwall.session import checkpoint_root
 from pitwall.sources.landing import Landing
@@ -273,3 +273,14 @@ team_pit_performance = _processed_job(pits, "team_pit_performance")
 stints = _processed_job(pits, "stints")
 tyre_degradation = _processed_job(pits, "tyre_degradation")
 pit_loss_by_circuit = _processed_job(pits, "pit_loss_by_circuit")
+
+
+# --- sketches, sampling and graphs ------------------------------------------------
+
+approx_distinct_drivers_per_circuit = _processed_job(sketches, "approx_distinct_drivers_per_circuit")
+approx_lap_time_quantiles = _processed_job(sketches, "approx_lap_time_quantiles")
+heavy_hitter_drivers_by_laps = _processed_job(sketches, "heavy_hitter_drivers_by_laps")
+stratified_lap_sample = _processed_job(sketches, "stratified_lap_sample")
+lap_time_outliers = _processed_job(sketches, "lap_time_outliers")
+teammate_components = _processed_job(graphs, "teammate_components")
+teammate_hops = _processed_job(graphs, "teammate_hops")
