@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import presentation as pres
-from pitwall.plans import graphs, laps, pits, reports, seasons, sketches
+from pitwall.plans import graphs, laps, models, pits, reports, seasons, sketches
 from pitwall.plans.processed import Processed
 from pitwall.session import checkpoint_root
 from pitwall.sources.landing import Landing
@@ -284,3 +284,4 @@ stratified_lap_sample = _processed_job(sketches, "stratified_lap_sample")
 lap_time_outliers = _processed_job(sketches, "lap_time_outliers")
 teammate_components = _processed_job(graphs, "teammate_components")
 teammate_hops = _processed_job(graphs, "teammate_hops")
+podium_probability = _processed_job(models, "podium_probability")
