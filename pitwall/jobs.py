@@ -285,3 +285,5 @@ lap_time_outliers = _processed_job(sketches, "lap_time_outliers")
 teammate_components = _processed_job(graphs, "teammate_components")
 teammate_hops = _processed_job(graphs, "teammate_hops")
 podium_probability = _processed_job(models, "podium_probability")
+latest_lap_positions = _processed_job(laps, "latest_lap_positions")
+fastest_lap_records = _processed_job(laps, "fastest_lap_records")

@@ -89,6 +89,7 @@ class Lakehouse:
 
     def read(self, name: str) -> DataFrame:
         """A stored table with its documented columns (storage-only columns dropped)."""
+        self.spark.catalog.refreshTable(self.table(name))   # pick up files a rewrite just replaced
         df = self.spark.table(self.table(name))
         if name in FEEDS:
             return df.select(*FEEDS[name].processed_columns, "file_date", "ingestion_date")

@@ -225,3 +225,31 @@ g AS (SELECT race_id, driver_id, last_lap, unnest(range(1, last_lap + 1)) AS i
       FROM (SELECT race_id, driver_id, max(lap) AS last_lap FROM l GROUP BY ALL))
 SELECT g.race_id, g.driver_id, g.last_lap, list(l.position ORDER BY g.i) AS positions
 FROM g LEFT JOIN l ON l.race_id = g.race_id AND l.driver_id = g.driver_id AND l.lap = g.i GROUP BY ALL"""
+
+
+def latest_lap_positions(proc: Processed) -> DataFrame:
+    """Batch form of the live board: latest lap, its position and time per race and driver."""
+    laps = _laps(proc).select("race_id", "driver_id", "lap", "position", "milliseconds")
+    last = pick_one(laps, ["race_id", "driver_id"], [("lap", True)])
+    return last.select("race_id", "driver_id", F.col("lap").alias("last_lap"), "position", "milliseconds")
+
+
+def fastest_lap_records(proc: Processed) -> DataFrame:
+    """Batch form of the record feed: each lap whose best time beats every earlier lap of the race."""
+    laps = _laps(proc).filter(F.col("milliseconds").isNotNull())
+    best = laps.groupBy("race_id", "lap").agg(F.min("milliseconds").alias("_best"))
+    before = Window.partitionBy("race_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
+    best = best.withColumn("prev_best_ms", F.min("_best").over(before))
+    records = best.filter(F.col("prev_best_ms").isNull() | (F.col("_best") < F.col("prev_best_ms")))
+    return (laps.join(records, ["race_id", "lap"]).filter(F.col("milliseconds") == F.col("_best"))
+            .select("race_id", "lap", "driver_id", "milliseconds", "prev_best_ms"))
+
+
+LATEST_LAP_POSITIONS_SQL = _L + """x AS (SELECT 1) SELECT race_id, driver_id, lap AS last_lap, position, milliseconds
+FROM p_lap_times QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY lap DESC) = 1"""
+FASTEST_LAP_RECORDS_SQL = _L + """b AS (SELECT race_id, lap, min(milliseconds) AS best FROM p_lap_times
+  WHERE milliseconds IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, min(best) OVER (PARTITION BY race_id ORDER BY lap ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  AS prev_best_ms FROM b)
+SELECT l.race_id, l.lap, l.driver_id, l.milliseconds, p.prev_best_ms FROM p_lap_times l JOIN p USING (race_id, lap)
+WHERE l.milliseconds = p.best AND (p.prev_best_ms IS NULL OR p.best < p.prev_best_ms)"""
