@@ -287,3 +287,7 @@ teammate_hops = _processed_job(graphs, "teammate_hops")
 podium_probability = _processed_job(models, "podium_probability")
 latest_lap_positions = _processed_job(laps, "latest_lap_positions")
 fastest_lap_records = _processed_job(laps, "fastest_lap_records")
+title_clinch_race = _processed_job(seasons, "title_clinch_race")
+undercut_success = _processed_job(pits, "undercut_success")
+pit_duration_clusters = _processed_job(pits, "pit_duration_clusters")
+driver_beat_pagerank = _processed_job(graphs, "driver_beat_pagerank")

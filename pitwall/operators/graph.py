@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,48 @@ def hop_distances(members: DataFrame, node: str, groups: Sequence[str], source,
         visited = visited.unionByName(nxt).checkpoint()
         frontier = nxt
     raise RuntimeError("hop distances did not converge")
+
+
+def finishing_order_pagerank(entries: DataFrame, group: str, node: str, order: str, damping: float = 0.85,
+                             tolerance: float = 1e-12, max_rounds: int = 2000) -> DataFrame:
+    """PageRank on the "finished behind" graph of ranked groups (e.g. races), without listing pairs.
+
+    In every group, each member links to every member with a strictly smaller
+    ``order`` value, one unit of weight per shared group.  A member's
+    out-weight is the number of members ahead of it, and the mass it receives
+    is the sum, over the members behind it, of their rank per unit of
+    out-weight - a running sum within the group, so no job ever pairs members.
+    Members with no out-weight spread their rank evenly.  Iterates until the
+    L1 distance to the stationary vector is below ``tolerance``.
+
+    Returns (node, score); scores sum to 1.
+    """
+    ahead = Window.partitionBy(group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    behind = Window.partitionBy(group).orderBy(order).rangeBetween(1, Window.unboundedFollowing)
+    links = (entries.select(group, node, order)
+             .withColumn("_ahead", F.count(F.lit(1)).over(ahead))).checkpoint()
+    nodes = links.groupBy(node).agg(F.sum("_ahead").cast("double").alias("_out")).checkpoint()
+    n = nodes.count()
+    if n == 0:
+        return nodes.select(node, F.lit(0.0).alias("score"))
+    ranks = nodes.select(node, "_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    # Stop when successive vectors are this close: the remaining error is at
+    # most damping / (1 - damping) times the last step.
+    step_limit = tolerance * (1 - damping) / damping
+    dangling = ranks.filter(F.col("_out") == 0).agg(F.sum("score")).first()[0] or 0.0
+    for _ in range(max_rounds):
+        share = ranks.select(node, F.when(F.col("_out") > 0, F.col("score") / F.col("_out"))
+                             .otherwise(F.lit(0.0)).alias("_share"))
+        received = (links.join(share, node).withColumn("_in", F.coalesce(F.sum("_share").over(behind), F.lit(0.0)))
+                    .groupBy(node).agg(F.sum("_in").alias("_in")))
+        base = (1 - damping) / n + damping * dangling / n
+        updated = (ranks.join(received, node, "left")
+                   .select(node, "_out", F.col("score").alias("_old"),
+                           (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"))).checkpoint()
+        stats = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("diff"),
+                            F.sum(F.when(F.col("_out") == 0, F.col("score"))).alias("dangling")).first()
+        ranks = updated.drop("_old")
+        dangling = stats.dangling or 0.0
+        if stats.diff <= step_limit:
+            return ranks.select(node, "score")
+    raise RuntimeError("pagerank did not converge")

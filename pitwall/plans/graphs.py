@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.graph import connected_components, hop_distances
+from pitwall.operators.graph import connected_components, finishing_order_pagerank, hop_distances
+from pitwall.operators.ranking import competition_rank
 from pitwall.plans.processed import Processed
 
 
@@ -37,3 +38,12 @@ def teammate_hops(proc: Processed, source: int = 1) -> DataFrame:
                               F.lit(-1).alias("race_year")).alias("team_season"))
     reach = hop_distances(members.unionByName(start), "driver_id", ["team_season"], source)
     return reach.select("driver_id", F.col("hops").cast("int").alias("hops"))
+
+
+def driver_beat_pagerank(proc: Processed, damping: float = 0.85) -> DataFrame:
+    """Drivers ranked by PageRank on who finished behind whom (classified finishes only)."""
+    classified = proc.entries().filter(F.col("position").isNotNull()).select("race_id", "driver_id", "position")
+    sizes = classified.groupBy("race_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    entries = classified.join(sizes.select("race_id"), "race_id", "left_semi")
+    scores = finishing_order_pagerank(entries, "race_id", "driver_id", "position", damping)
+    return competition_rank(scores, [("score", True)], name="score_rank")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,6 +99,71 @@ def pit_loss_by_circuit(proc: Processed) -> DataFrame:
     return loss.groupBy("circuit_id").agg(F.count(F.lit(1)).alias("stop_laps"), median("loss_ms").alias("median_loss_ms"))
 
 
+def undercut_success(proc: Processed, window_laps: int = 5, close_ms: int = 3000) -> DataFrame:
+    """Undercut attempts and whether they worked.
+
+    An attempt is a stop by a car running directly behind a rival (one place,
+    within ``close_ms`` of elapsed race time on the lap before the stop) when
+    the rival stops later, within ``window_laps`` laps.  It succeeds when, on
+    the lap after the rival's stop, the attacker runs ahead.  Each car has one
+    car directly ahead, so attempts are found with equi-joins, never by
+    pairing every car with every other.
+    """
+    from pitwall.plans.laps import gap_to_leader
+    laps = proc.fact("lap_times").select("race_id", "driver_id", "lap", "position")
+    elapsed = gap_to_leader(proc).select("race_id", "driver_id", "lap", "elapsed_ms")
+    running = laps.join(elapsed, ["race_id", "driver_id", "lap"], "left")
+    stops = proc.fact("pit_stops").select("race_id", "driver_id", "lap").distinct()
+    before = running.select("race_id", "driver_id", (F.col("lap") + 1).alias("pit_lap"),
+                            F.col("position").alias("position_before"), F.col("elapsed_ms").alias("_a_ms"))
+    attacker = stops.withColumnRenamed("lap", "pit_lap").join(before, ["race_id", "driver_id", "pit_lap"])
+    ahead = running.select("race_id", F.col("driver_id").alias("rival_id"), (F.col("lap") + 1).alias("pit_lap"),
+                           (F.col("position") + 1).alias("position_before"), F.col("elapsed_ms").alias("_b_ms"))
+    pairs = attacker.filter(F.col("position_before").isNotNull()).join(
+        ahead, ["race_id", "pit_lap", "position_before"])
+    pairs = pairs.withColumn("gap_before_ms", F.col("_a_ms") - F.col("_b_ms")).filter(
+        F.col("gap_before_ms").between(0, close_ms))
+    rival_stops = stops.select("race_id", F.col("driver_id").alias("rival_id"), F.col("lap").alias("rival_pit_lap"))
+    answered = pairs.join(rival_stops, ["race_id", "rival_id"]).filter(
+        (F.col("rival_pit_lap") > F.col("pit_lap")) & (F.col("rival_pit_lap") <= F.col("pit_lap") + window_laps))
+    answered = pick_one(answered.select("race_id", "driver_id", "rival_id", "pit_lap", "rival_pit_lap",
+                                        "position_before", "gap_before_ms"),
+                        ["race_id", "driver_id", "pit_lap", "rival_id"], [("rival_pit_lap", False)])
+    after_a = laps.select("race_id", "driver_id", (F.col("lap") - 1).alias("rival_pit_lap"),
+                          F.col("position").alias("position_after"))
+    after_b = laps.select("race_id", F.col("driver_id").alias("rival_id"), (F.col("lap") - 1).alias("rival_pit_lap"),
+                          F.col("position").alias("rival_position_after"))
+    judged = (answered.join(after_a, ["race_id", "driver_id", "rival_pit_lap"])
+              .join(after_b, ["race_id", "rival_id", "rival_pit_lap"]))
+    return judged.withColumn("success", F.col("position_after") < F.col("rival_position_after")).select(
+        "race_id", "driver_id", "rival_id", "pit_lap", "rival_pit_lap", "gap_before_ms", "position_before",
+        "position_after", "rival_position_after", "success")
+
+
+CLUSTER_NAMES = ["routine", "slow", "suspended"]   # clusters in increasing stationary time
+
+
+def pit_duration_clusters(proc: Processed, seed: int = 7) -> DataFrame:
+    """Stops clustered by stationary time into routine, slow and suspended-race stops, per season.
+
+    One k-means model (k = 3) is fitted on log stationary time over all stops
+    (distributed training), clusters are named by increasing centre, and each
+    season reports its stops per cluster with their spread.
+    """
+    races = proc.dimension("races").select("race_id", "race_year")
+    stops = (proc.fact("pit_stops").filter(F.col("milliseconds") > 0).join(races, "race_id")
+             .withColumn("log_ms", F.log(F.col("milliseconds").cast("double"))))
+    features = VectorAssembler(inputCols=["log_ms"], outputCol="features").transform(stops)
+    model = KMeans(k=len(CLUSTER_NAMES), seed=seed, featuresCol="features", predictionCol="cluster_id").fit(features)
+    centres = sorted((float(c[0]), i) for i, c in enumerate(model.clusterCenters()))
+    names = F.create_map(*[x for rank, (_, i) in enumerate(centres)
+                           for x in (F.lit(i), F.lit(CLUSTER_NAMES[rank]))])
+    labelled = model.transform(features).withColumn("cluster", names[F.col("cluster_id")])
+    return labelled.groupBy("race_year", "cluster").agg(
+        F.count(F.lit(1)).alias("stops"), F.min("milliseconds").alias("min_ms"),
+        median("milliseconds").alias("median_ms"), F.max("milliseconds").alias("max_ms"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 _P = f"WITH {PROCESSED_LAYER_SQL}, "

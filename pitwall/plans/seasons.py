@@ -50,13 +50,12 @@ def constructor_season_summary(proc: Processed) -> DataFrame:
         F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
 
 
-def championship_progression(proc: Processed) -> DataFrame:
-    """Every driver's points, wins and standing after each round they raced.
+def season_table(proc: Processed) -> DataFrame:
+    """Every driver's running points and wins after each round of the season.
 
-    A driver's standing after round R ranks them among every driver who had
-    raced in that season by R, so each season's drivers are carried through
-    the season's later rounds (a drivers x rounds table per season, bounded by
-    the calendar length) before ranking.
+    Each season's drivers are carried through the season's later rounds (a
+    drivers x rounds table per season, bounded by the calendar length), with
+    ``raced`` marking the rounds the driver actually entered.
     """
     entries = proc.entries().filter(F.col("round").isNotNull())
     per_round = entries.groupBy("race_year", "round", "driver_id").agg(
@@ -70,14 +69,55 @@ def championship_progression(proc: Processed) -> DataFrame:
              .withColumn("raced", F.col("round_points").isNotNull()))
     running = Window.partitionBy("race_year", "driver_id").orderBy("at_round").rowsBetween(
         Window.unboundedPreceding, 0)
-    table = (table.withColumn("points_to_date", F.sum(F.coalesce("round_points", F.lit(0.0))).over(running))
-             .withColumn("wins_to_date", F.sum(F.coalesce("round_wins", F.lit(0))).over(running).cast("bigint")))
-    ranked = competition_rank(table, [("points_to_date", True), ("wins_to_date", True)],
+    return (table.withColumn("points_to_date", F.sum(F.coalesce("round_points", F.lit(0.0))).over(running))
+            .withColumn("wins_to_date", F.sum(F.coalesce("round_wins", F.lit(0))).over(running).cast("bigint")))
+
+
+def championship_progression(proc: Processed) -> DataFrame:
+    """Every driver's points, wins and standing after each round they raced."""
+    ranked = competition_rank(season_table(proc), [("points_to_date", True), ("wins_to_date", True)],
                               ["race_year", "at_round"], "standing")
     return ranked.filter("raced").select("race_year", F.col("at_round").alias("round"), "driver_id",
                                          "points_to_date", "wins_to_date", "standing")
 
 
+def title_clinch_race(proc: Processed) -> DataFrame:
+    """For each season, the round after which the champion could no longer be caught on points.
+
+    The champion leads the final standings on points (a points tie at the top
+    has no clinch).  After round R the points still available are, for every
+    later race, the most points any entry scored in it.  The title is clinched
+    at the first round where the champion's lead over the best rival exceeds
+    what is still available.  Columns: race_year, driver_id (champion),
+    clinch_round, races_after (races still to run), lead_points and
+    points_remaining at that round.
+    """
+    table = season_table(proc)
+    last = table.groupBy("race_year").agg(F.max("at_round").alias("at_round"))
+    final = table.join(last, ["race_year", "at_round"])
+    top = final.groupBy("race_year").agg(F.max("points_to_date").alias("_top"))
+    leaders = final.join(top, "race_year").filter(F.col("points_to_date") == F.col("_top"))
+    champions = (leaders.groupBy("race_year").agg(F.count(F.lit(1)).alias("_n"), F.min("driver_id").alias("champion"))
+                 .filter(F.col("_n") == 1).select("race_year", "champion"))
+    standing = table.join(champions, "race_year").groupBy("race_year", "at_round", "champion").agg(
+        F.max(F.when(F.col("driver_id") == F.col("champion"), F.col("points_to_date"))).alias("_champ"),
+        F.max(F.when(F.col("driver_id") != F.col("champion"), F.col("points_to_date"))).alias("_rival"))
+    races = proc.entries().filter(F.col("round").isNotNull()).groupBy("race_year", "round", "race_id").agg(
+        F.coalesce(F.max("points"), F.lit(0.0)).alias("_max"))
+    per_round = races.groupBy("race_year", F.col("round").alias("at_round")).agg(
+        F.sum("_max").alias("_avail"), F.count(F.lit(1)).alias("_races"))
+    later = Window.partitionBy("race_year").orderBy("at_round").rowsBetween(1, Window.unboundedFollowing)
+    per_round = (per_round.withColumn("points_remaining", F.coalesce(F.sum("_avail").over(later), F.lit(0.0)))
+                 .withColumn("races_after", F.coalesce(F.sum("_races").over(later), F.lit(0)).cast("bigint")))
+    lead = F.col("_champ") - F.coalesce(F.col("_rival"), F.lit(0.0))
+    safe = (standing.join(per_round, ["race_year", "at_round"]).withColumn("lead_points", lead)
+            .filter(F.col("_champ").isNotNull() & (F.col("lead_points") > F.col("points_remaining"))))
+    first = pick_one(safe.select("race_year", "at_round", "champion", "races_after", "lead_points",
+                                 "points_remaining"), ["race_year"], [("at_round", False)])
+    return first.select("race_year", F.col("champion").alias("driver_id"), F.col("at_round").alias("clinch_round"),
+                        "races_after", "lead_points", "points_remaining")
+
+
 def driver_career_summary(proc: Processed) -> DataFrame:
     """One career line per driver id."""
     return proc.entries().groupBy("driver_id").agg(

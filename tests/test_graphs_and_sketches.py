@@ -109,3 +109,31 @@ def test_stratified_sample_is_uniform_within_a_stratum(spark):
         assert collections.Counter(r.g for r in rows) == {1: 10, 2: 1}
         hits.update(r.i for r in rows if r.g == 1)
     assert len(hits) > 30
+
+
+def test_pagerank_matches_dense_power_iteration(spark, data_dir):
+    import numpy as np
+    proc = Processed(Landing(spark, f"{data_dir}/sf0.001"))
+    got = {r.driver_id: (r.score, r.score_rank) for r in graphs.driver_beat_pagerank(proc).collect()}
+    races = collections.defaultdict(list)
+    for r in proc.entries().filter("position is not null").select("race_id", "driver_id", "position").collect():
+        races[r.race_id].append((r.driver_id, r.position))
+    races = {k: v for k, v in races.items() if len(v) >= 2}
+    nodes = sorted({d for v in races.values() for d, _ in v})
+    idx = {d: i for i, d in enumerate(nodes)}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for members in races.values():
+        for a, pa in members:
+            for b, pb in members:
+                if pb < pa:
+                    weights[idx[a], idx[b]] += 1
+    out = weights.sum(1)
+    walk = np.array([weights[i] / out[i] if out[i] else np.full(len(nodes), 1 / len(nodes))
+                     for i in range(len(nodes))])
+    rank = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(3000):
+        rank = 0.15 / len(nodes) + 0.85 * rank @ walk
+    assert set(got) == set(nodes)
+    assert sum(abs(got[d][0] - rank[idx[d]]) for d in nodes) < 1e-12
+    ordered = sorted(got.values(), key=lambda x: -x[0])
+    assert ordered[0][1] == 1 and all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
