@@ -78,3 +78,17 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
     """Deterministic dedup: one row per key, chosen by ``order``."""
     return pick_one(df, keys, order)
+
+
+def join_required_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Keep fact rows whose ``key`` exists in a dimension that supplies no column.
+
+    An inner join on a unique key would do the same; a semi-join says so and
+    never multiplies rows if the dimension repeats a key.
+    """
+    return fact.join(dimension.select(key), key, "left_semi")
+
+
+def semi_join_subquery(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``key IN (SELECT key FROM members)`` as a left semi-join (NULL keys never match)."""
+    return df.join(members.select(key), key, "left_semi")

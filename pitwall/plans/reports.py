@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import aggregate_ratio
-from pitwall.operators.conform import filter_range
+from pitwall.operators.conform import filter_range, semi_join_subquery
 from pitwall.operators.ranking import competition_rank, group_count_sum_avg
 from pitwall.plans.presentation import PRESENTATION_SQL
 
@@ -67,7 +67,7 @@ def top_trend(calculated: DataFrame, entity: str, min_races: int, k: int, rank_n
     """Season-by-season stats of the entities ranked <= k all-time (ties at k kept)."""
     ranking = all_time_ranking(calculated, entity, min_races, rank_name)
     leaders = ranking.filter((F.col(rank_name) <= k) & F.col(entity).isNotNull()).select(entity)
-    rows = calculated.join(leaders, entity, "left_semi")
+    rows = semi_join_subquery(calculated, leaders, entity)
     return _stats(rows, ["race_year", entity]).orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import modern_points, parse_date
 from pitwall.operators import validate
-from pitwall.operators.conform import pick_one
+from pitwall.operators.conform import join_required_dimension, pick_one
 from pitwall.operators.ranking import competition_rank, conditional_count
 from pitwall.operators.stats import pearson
 from pitwall.plans.processed import PROCESSED_LAYER_SQL, Processed
@@ -129,8 +129,7 @@ def driver_career_summary(proc: Processed) -> DataFrame:
 
 def circuit_history(proc: Processed) -> DataFrame:
     """Races held with results, seasons, distinct winners and the top winner per circuit."""
-    circuits = proc.dimension("circuits").select("circuit_id")
-    rows = _results_of_known_races(proc).join(circuits, "circuit_id")
+    rows = join_required_dimension(_results_of_known_races(proc), proc.dimension("circuits"), "circuit_id")
     summary = rows.groupBy("circuit_id").agg(
         F.countDistinct("race_id").alias("races"), F.min("race_year").alias("first_year"),
         F.max("race_year").alias("last_year"),
