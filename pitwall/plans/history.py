@@ -106,7 +106,7 @@ def season_champions(proc: Processed) -> DataFrame:
     return drivers.unionByName(teams)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in SQL (DuckDB), for the tests -----------------
 
 _RESULT_VALUES = [v for k, v in FEEDS["results"].renames.items() if v not in ("result_id", "race_id")]
 BATCH_CHANGES_SQL = f"WITH {PROCESSED_LAYER_SQL}, " + """h AS (SELECT *, lag(struct_pack(""" + ", ".join(

@@ -151,7 +151,7 @@ def final_lap_position_check(proc: Processed) -> DataFrame:
             .select("race_id", "driver_id", "position", "last_lap", "lap_position", "issue"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in SQL (DuckDB), for the tests -----------------
 
 _L = f"WITH {PROCESSED_LAYER_SQL}, "
 _E = ("ea AS (SELECT * FROM p_results QUALIFY row_number() OVER (PARTITION BY race_id, driver_id "

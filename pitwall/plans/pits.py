@@ -164,7 +164,7 @@ def pit_duration_clusters(proc: Processed, seed: int = 7) -> DataFrame:
         median("milliseconds").alias("median_ms"), F.max("milliseconds").alias("max_ms"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in SQL (DuckDB), for the tests -----------------
 
 _P = f"WITH {PROCESSED_LAYER_SQL}, "
 PIT_STOP_SUMMARY_SQL = _P + """x AS (SELECT 1) SELECT race_id, driver_id, count(*) AS stops,

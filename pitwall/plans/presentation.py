@@ -100,7 +100,7 @@ def calculated_race_results(proc: Processed, cutoff: int = 10) -> DataFrame:
         now.alias("created_date"), F.when(F.col("batches") > 1, now).alias("updated_date"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in SQL (DuckDB), for the tests -----------------
 
 RACE_RESULTS_WIDE_SQL = """
 wide AS (SELECT r.*, ra.race_year, ra.name AS race_name, ra.race_timestamp AS race_date,
@@ -146,7 +146,7 @@ calculated_race_results AS (
 
 PRESENTATION_SQL = ",\n".join([PROCESSED_LAYER_SQL, RACE_RESULTS_WIDE_SQL, STANDINGS_SQL, CALCULATED_SQL])
 
-# Reference SQL of the presentation tables (audit instants left out).
+# SQL statements of the presentation tables (audit instants left out).
 RACE_RESULTS_SQL = f"WITH {PRESENTATION_SQL} SELECT * FROM race_results"
 DRIVER_STANDINGS_SQL = f"WITH {PRESENTATION_SQL} SELECT * FROM driver_standings"
 CONSTRUCTOR_STANDINGS_SQL = f"WITH {PRESENTATION_SQL} SELECT * FROM constructor_standings"

@@ -88,7 +88,7 @@ class Processed:
         return results.join(races, "race_id")
 
 
-# --- reference SQL (DuckDB) over the landing tables -------------------------
+# --- the same tables stated in SQL (DuckDB), for the tests --------------------
 
 def _dimension_sql(feed: Feed) -> str:
     (key,) = feed.id_cols

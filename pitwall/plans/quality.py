@@ -72,7 +72,7 @@ def orphan_results(proc: Processed) -> DataFrame:
             .select("result_id", "race_id", "driver_id", "constructor_id", "reason"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in SQL (DuckDB), for the tests -----------------
 
 def _quarantine_sql(name: str) -> str:
     feed = FEEDS[name]

@@ -79,7 +79,7 @@ def top_team_trend(calculated: DataFrame, k: int = 5, min_races: int = 100) -> D
     return top_trend(calculated, "team_name", min_races, k, "team_rank")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in SQL (DuckDB), for the tests -----------------
 
 def _stats_sql(entity: str, where: str, having: int) -> str:
     return (f"SELECT {entity}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points, "

@@ -292,7 +292,7 @@ def longest_streaks(proc: Processed) -> DataFrame:
     return out.fillna(0, subset=list(conds))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in SQL (DuckDB), for the tests -----------------
 
 _RK = "known AS (SELECT r.*, ra.race_year, ra.round, ra.circuit_id FROM p_results r JOIN p_races ra USING (race_id))"
 _W = f"WITH {PROCESSED_LAYER_SQL}, {_RK}\n"

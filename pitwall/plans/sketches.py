@@ -66,7 +66,7 @@ def lap_time_outliers(proc: Processed, cutoff: float = 5.0) -> DataFrame:
                                                          "race_median_ms", "mad_ms", "score")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- the same results stated in SQL (DuckDB), for the tests -----------------
 
 LAP_TIME_OUTLIERS_SQL = f"WITH {PROCESSED_LAYER_SQL}, " + """t AS (SELECT race_id, driver_id, lap, milliseconds
   FROM p_lap_times WHERE milliseconds IS NOT NULL),
