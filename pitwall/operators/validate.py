@@ -13,16 +13,17 @@ Rules, applied within each batch (``file_date``):
   lowest resultId before the conflict check; the dropped rows are not
   quarantined.
 
-Everything is an aggregation or a semi-join, so a key that holds a huge share
-of the rows (for example thousands of copies of one line) is pre-aggregated on
-the map side instead of landing whole in one task.
+Exact copies are removed first by a distinct, which is combined on the map
+side, so a key holding a huge share of the rows (for example thousands of
+copies of one line) never lands whole in one task; the per-key checks that
+follow see only the distinct versions of a key.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.sources.schemas import Feed
@@ -52,21 +53,26 @@ def dimension_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def results_survivors(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Distinct results rows that hold the lowest resultId of their (raceId, driverId)."""
+    """Distinct results rows that hold the lowest resultId of their (raceId, driverId).
+
+    Exact copies collapse first (a map-side-combined distinct), so the window
+    below only sees the distinct versions of one race and driver.
+    """
     cols = _columns(raw, feed)
     distinct = raw.select(*cols).filter(_not_null(feed.id_cols)).dropDuplicates()
-    lowest = distinct.groupBy(BATCH, "raceId", "driverId").agg(F.min("resultId").alias("resultId"))
-    return distinct.join(lowest, [BATCH, "raceId", "driverId", "resultId"], "left_semi")
+    pair = Window.partitionBy(BATCH, "raceId", "driverId")
+    lowest = distinct.withColumn("_lowest", F.min("resultId").over(pair))
+    return lowest.filter(F.col("resultId") == F.col("_lowest")).drop("_lowest")
 
 
 def fact_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The rows of every batch that load: keys non-null and unambiguous within the batch."""
     cols = _columns(raw, feed)
     if feed.name == "results":
+        same_id = Window.partitionBy(BATCH, *feed.conflict_cols)
         candidates = results_survivors(raw, feed)
-        unique = (candidates.groupBy(BATCH, *feed.conflict_cols).agg(F.count(F.lit(1)).alias("_n"))
-                  .filter(F.col("_n") == 1).drop("_n"))
-        return candidates.join(unique, [BATCH, *feed.conflict_cols], "left_semi").select(*cols)
+        counted = candidates.withColumn("_n", F.count(F.lit(1)).over(same_id))
+        return counted.filter(F.col("_n") == 1).select(*cols)
     # Every row of a key is identical exactly when its smallest and largest
     # rows are equal, which one map-side-combinable aggregation decides.
     row = F.struct(*[F.col(c) for c in cols])
@@ -105,9 +111,9 @@ def quarantined_rows(raw: DataFrame, feed: Feed) -> DataFrame:
         candidates = results_survivors(raw, feed)
     else:
         candidates = raw.select(*cols).filter(_not_null(feed.id_cols)).dropDuplicates()
-    conflicting = (candidates.groupBy(BATCH, *feed.conflict_cols).agg(F.count(F.lit(1)).alias("_n"))
-                   .filter(F.col("_n") > 1).drop("_n"))
-    rejected = candidates.join(conflicting, [BATCH, *feed.conflict_cols], "left_semi")
+    same_key = Window.partitionBy(BATCH, *feed.conflict_cols)
+    counted = candidates.withColumn("_n", F.count(F.lit(1)).over(same_key))
+    rejected = counted.filter(F.col("_n") > 1).drop("_n")
     return null_key.unionByName(tag(rejected, "conflicting_key"))
 
 
