@@ -390,3 +390,33 @@ def batch_report(lh: Lakehouse, file_date: str) -> DataFrame:
     scored = pres.scored_rows(lh.read("results").filter(F.col("file_date") == file_date), lh)
     frames.append(count(scored.select("driver_id", "race_id").distinct(), "calculated_race_results"))
     return _union(frames)
+
+
+# --- the same results stated in SQL (DuckDB), for the tests -----------------
+
+def _audit_sql() -> str:
+    from pitwall.plans.presentation import PRESENTATION_SQL
+    final_scored = ("final_scored AS (SELECT DISTINCT r.driver_id, r.race_id, ra.race_year FROM p_results r "
+                    "JOIN p_races ra ON r.race_id = ra.race_id JOIN p_circuits c ON ra.circuit_id = c.circuit_id "
+                    "JOIN p_drivers d ON r.driver_id = d.driver_id JOIN p_constructors t "
+                    "ON r.constructor_id = t.constructor_id WHERE r.position <= 10)")
+    return f"WITH {PRESENTATION_SQL}, {final_scored} "
+
+
+_PROCESSED = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
+_PRESENTED = {"race_results": "race_results", "driver_standings": "driver_standings",
+              "constructor_standings": "constructor_standings", "calculated_race_results": "final_scored"}
+
+# Rows per (processed table, file_date) after a backfill.
+BACKFILL_INGEST_SQL = _audit_sql() + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, file_date, count(*) AS row_count FROM p_{t} GROUP BY file_date" for t in _PROCESSED)
+
+# Rows per (presentation table, race_year) after a backfill.
+BACKFILL_PRESENTATION_SQL = _audit_sql() + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, race_year, count(*) AS row_count FROM {src} GROUP BY race_year"
+    for t, src in _PRESENTED.items())
+
+# Rows per derived table after a full load (what a rebuild or a resumed backfill leaves).
+LAYER_COUNTS_SQL = _audit_sql() + " UNION ALL ".join(
+    [f"SELECT 'processed' AS layer, '{t}' AS table_name, count(*) AS row_count FROM p_{t}" for t in _PROCESSED]
+    + [f"SELECT 'presentation', '{t}', count(*) FROM {src}" for t, src in _PRESENTED.items()])

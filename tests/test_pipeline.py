@@ -11,7 +11,7 @@ from pitwall.plans import presentation as pres
 from pitwall.plans.processed import Processed
 from pitwall.sources.landing import Landing
 from pitwall.sources.schemas import FEEDS
-from tests.conftest import rows_of
+from tests.conftest import assert_matches_sql, rows_of
 
 AUDIT = ("ingestion_date", "created_date", "updated_date")
 
@@ -108,3 +108,10 @@ def test_run_batch_reports_and_is_idempotent(spark, small, tmp_path):
     assert first["results"] == lh.read("results").filter(F.col("file_date") == last).count()
     assert set(first) == {"results", "pit_stops", "lap_times", "qualifying", "race_results", "driver_standings",
                           "constructor_standings", "calculated_race_results"}
+
+
+def test_audits_match_sql(loaded, data_dir):
+    landing_dir = f"{data_dir}/odd"
+    assert_matches_sql(lhm.load_audit(loaded), landing_dir, lhm.BACKFILL_INGEST_SQL)
+    assert_matches_sql(lhm.presentation_audit(loaded), landing_dir, lhm.BACKFILL_PRESENTATION_SQL)
+    assert_matches_sql(lhm.layer_counts(loaded), landing_dir, lhm.LAYER_COUNTS_SQL)
