@@ -46,7 +46,7 @@ def dimension_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     (key,) = feed.id_cols
     distinct = raw.select(*cols).filter(_not_null(feed.id_cols)).dropDuplicates()
     winner = F.struct(F.col(feed.keep_smallest).isNull().alias("_null_last"),
-                      *[F.col(c) for c in cols])
+                      F.col(feed.keep_smallest).alias("_keep"), *[F.col(c) for c in cols])
     best = distinct.groupBy(BATCH, key).agg(F.min(winner).alias("_w"))
     # Grouping keys come straight from the group so filters on them reach the scan.
     return best.select(*[F.col(c) if c in (BATCH, key) else F.col(f"_w.{c}").alias(c) for c in cols])

@@ -120,3 +120,37 @@ SEASON_CHAMPIONS_SQL = f"WITH {pres.PRESENTATION_SQL} " + """SELECT race_year, '
   driver_nationality AS nationality, total_points, wins FROM driver_standings WHERE rank = 1
 UNION ALL SELECT race_year, 'constructor', team, CAST(NULL AS VARCHAR), total_points, wins
 FROM constructor_standings WHERE rank = 1"""
+
+# Driver standings after the 2021-03-28 batch, later batches ignored.
+STANDINGS_AS_OF_BATCH_SQL = f"WITH {pres.presentation_sql_as_of('2021-03-28')} SELECT * FROM driver_standings"
+
+
+def _snapshot_diff_sql(name: str) -> str:
+    feed = FEEDS[name]
+    (raw_key,) = feed.id_cols
+    (key,) = feed.merge_keys
+    cols = [f.name for f in feed.schema.fields]
+    tie = ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+    derived = {"race_timestamp": "try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S')",
+               "full_name": "name.forename || ' ' || name.surname"}
+    values = [(derived.get(src, src), dst) for src, dst in feed.renames.items() if dst != key]
+    select = ", ".join(f"{expr} AS {dst}" for expr, dst in values)
+    differs = " OR ".join(f"n.{dst} IS DISTINCT FROM o.{dst}" for _, dst in values)
+    return f"""SELECT '{name}' AS table_name, coalesce(n.file_date, o.next_date) AS file_date,
+  coalesce(n.id, o.id) AS id, CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed'
+  ELSE 'changed' END AS change
+FROM (SELECT {raw_key} AS id, file_date, {select} FROM (SELECT * FROM (SELECT DISTINCT * FROM {name}
+        WHERE {raw_key} IS NOT NULL) QUALIFY row_number() OVER (PARTITION BY file_date, {raw_key}
+        ORDER BY {feed.keep_smallest} ASC NULLS LAST, {tie}) = 1)
+      WHERE file_date > (SELECT min(file_date) FROM {name})) n
+FULL JOIN (SELECT s.*, b.next_date FROM (SELECT {raw_key} AS id, file_date, {select} FROM (SELECT * FROM
+        (SELECT DISTINCT * FROM {name} WHERE {raw_key} IS NOT NULL) QUALIFY row_number() OVER
+        (PARTITION BY file_date, {raw_key} ORDER BY {feed.keep_smallest} ASC NULLS LAST, {tie}) = 1)) s
+      JOIN (SELECT file_date, lead(file_date) OVER (ORDER BY file_date) AS next_date
+            FROM (SELECT DISTINCT file_date FROM {name})) b USING (file_date)
+      WHERE b.next_date IS NOT NULL) o
+  ON n.file_date = o.next_date AND n.id = o.id
+WHERE o.id IS NULL OR n.id IS NULL OR {differs}"""
+
+
+DIMENSION_SNAPSHOT_DIFF_SQL = " UNION ALL ".join(_snapshot_diff_sql(n) for n in DIMENSIONS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import position_score
 from pitwall.operators.conform import pick_one
 from pitwall.operators.ranking import competition_rank, conditional_count
-from pitwall.plans.processed import PROCESSED_LAYER_SQL, Processed
+from pitwall.plans.processed import PROCESSED_LAYER_SQL, Processed, processed_layer_sql
 
 RACE_RESULTS_COLUMNS = ["race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_id",
                         "driver_name", "driver_number", "driver_nationality", "team", "grid", "fastest_lap",
@@ -146,6 +146,13 @@ calculated_race_results AS (
 
 PRESENTATION_SQL = ",\n".join([PROCESSED_LAYER_SQL, RACE_RESULTS_WIDE_SQL, STANDINGS_SQL, CALCULATED_SQL])
 
+
+def presentation_sql_as_of(as_of: str) -> str:
+    """The presentation WITH-clause over only the batches up to ``as_of``."""
+    feeds = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
+    early = ",\n".join(f"{n}_early AS (SELECT * FROM {n} WHERE file_date <= '{as_of}')" for n in feeds)
+    return ",\n".join([early, processed_layer_sql("_early"), RACE_RESULTS_WIDE_SQL, STANDINGS_SQL, CALCULATED_SQL])
+
 # SQL statements of the presentation tables (audit instants left out).
 RACE_RESULTS_SQL = f"WITH {PRESENTATION_SQL} SELECT * FROM race_results"
 DRIVER_STANDINGS_SQL = f"WITH {PRESENTATION_SQL} SELECT * FROM driver_standings"

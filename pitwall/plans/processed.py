@@ -90,24 +90,24 @@ class Processed:
 
 # --- the same tables stated in SQL (DuckDB), for the tests --------------------
 
-def _dimension_sql(feed: Feed) -> str:
+def _dimension_sql(feed: Feed, src: str) -> str:
     (key,) = feed.id_cols
     cols = [f.name for f in feed.schema.fields]
     tie = ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
-    return (f"{feed.name}_dim AS (SELECT * FROM (SELECT DISTINCT * FROM {feed.name} "
-            f"WHERE {key} IS NOT NULL AND file_date = (SELECT min(file_date) FROM {feed.name})) "
+    return (f"{feed.name}_dim AS (SELECT * FROM (SELECT DISTINCT * FROM {src} "
+            f"WHERE {key} IS NOT NULL AND file_date = (SELECT min(file_date) FROM {src})) "
             f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {feed.keep_smallest} ASC NULLS LAST, "
             f"{tie}) = 1)")
 
 
-def _fact_sql(feed: Feed) -> str:
+def _fact_sql(feed: Feed, src: str) -> str:
     not_null = " AND ".join(f"{c} IS NOT NULL" for c in feed.id_cols)
     conflict = ", ".join(feed.conflict_cols)
     rename = {v: k for k, v in feed.renames.items()}
     merge_src = ", ".join(rename[k] for k in feed.merge_keys)
     lowest = (f"QUALIFY resultId = min(resultId) OVER (PARTITION BY file_date, raceId, driverId)"
               if feed.name == "results" else "")
-    return (f"{feed.name}_valid AS (SELECT * FROM (SELECT * FROM (SELECT DISTINCT * FROM {feed.name} "
+    return (f"{feed.name}_valid AS (SELECT * FROM (SELECT * FROM (SELECT DISTINCT * FROM {src} "
             f"WHERE {not_null}) {lowest}) QUALIFY count(*) OVER (PARTITION BY file_date, {conflict}) = 1), "
             f"{feed.name}_current AS (SELECT * FROM {feed.name}_valid QUALIFY row_number() OVER "
             f"(PARTITION BY {merge_src} ORDER BY file_date DESC) = 1)")
@@ -122,18 +122,25 @@ def _conformed_sql(feed: Feed, source: str, target: str) -> str:
     return f"{target} AS (SELECT {cols}, file_date FROM {source})"
 
 
-# WITH-clause body defining, for every feed, the processed table:
-#   p_<dimension>  - first-batch snapshot, one row per id;
-#   p_<fact>       - current state after all batches;
-#   pb_<fact>      - every batch's loaded rows;
-#   entries        - one current result per (race_id, driver_id) of a known race.
-PROCESSED_LAYER_SQL = ",\n".join(
-    [_dimension_sql(FEEDS[n]) for n in ("circuits", "races", "constructors", "drivers")]
-    + [_conformed_sql(FEEDS[n], f"{n}_dim", f"p_{n}") for n in ("circuits", "races", "constructors", "drivers")]
-    + [_fact_sql(FEEDS[n]) for n in ("results", "pit_stops", "lap_times", "qualifying")]
-    + [_conformed_sql(FEEDS[n], f"{n}_current", f"p_{n}") for n in ("results", "pit_stops", "lap_times", "qualifying")]
-    + [_conformed_sql(FEEDS[n], f"{n}_valid", f"pb_{n}") for n in ("results", "pit_stops", "lap_times", "qualifying")]
-    + ["entries AS (SELECT r.*, ra.race_year, ra.round, ra.circuit_id FROM (SELECT * FROM p_results QUALIFY "
-       "row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC, result_id ASC) = 1) r "
-       "JOIN p_races ra ON r.race_id = ra.race_id)"]
-)
+def processed_layer_sql(suffix: str = "") -> str:
+    """WITH-clause body defining, for every feed, the processed table:
+
+    p_<dimension> (first-batch snapshot, one row per id), p_<fact> (current
+    state after all batches), pb_<fact> (every batch's loaded rows) and
+    entries (one current result per (race_id, driver_id) of a known race).
+    Landing tables are read as ``<feed><suffix>``.
+    """
+    dims = ("circuits", "races", "constructors", "drivers")
+    facts = ("results", "pit_stops", "lap_times", "qualifying")
+    return ",\n".join(
+        [_dimension_sql(FEEDS[n], f"{n}{suffix}") for n in dims]
+        + [_conformed_sql(FEEDS[n], f"{n}_dim", f"p_{n}") for n in dims]
+        + [_fact_sql(FEEDS[n], f"{n}{suffix}") for n in facts]
+        + [_conformed_sql(FEEDS[n], f"{n}_current", f"p_{n}") for n in facts]
+        + [_conformed_sql(FEEDS[n], f"{n}_valid", f"pb_{n}") for n in facts]
+        + ["entries AS (SELECT r.*, ra.race_year, ra.round, ra.circuit_id FROM (SELECT * FROM p_results QUALIFY "
+           "row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC, result_id ASC) = 1) r "
+           "JOIN p_races ra ON r.race_id = ra.race_id)"])
+
+
+PROCESSED_LAYER_SQL = processed_layer_sql()

@@ -111,3 +111,12 @@ def test_top_ten_scoring_drops_eleventh_and_null(spark):
     df = spark.createDataFrame([(1,), (10,), (11,), (None,)], "position int")
     kept = df.filter(F.col("position") <= 10).select(position_score("position").alias("s")).collect()
     assert sorted(r.s for r in kept) == [1, 10]
+
+
+def test_dimension_tie_rule_compares_the_kept_column_first(spark):
+    # Two made-up versions of race 7 in one snapshot: the smaller url wins even
+    # though its other columns sort later.
+    rows = [(7, 1990, 9, 1, "Z", "d", "t", "a-url", "b1"), (7, 1990, 1, 1, "A", "d", "t", "b-url", "b1")]
+    df = spark.createDataFrame(rows, with_file_date(FEEDS["races"].schema))
+    kept = validate.dimension_rows(df, FEEDS["races"]).collect()
+    assert [(r.round, r.url) for r in kept] == [(9, "a-url")]
