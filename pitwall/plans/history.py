@@ -154,3 +154,21 @@ WHERE o.id IS NULL OR n.id IS NULL OR {differs}"""
 
 
 DIMENSION_SNAPSHOT_DIFF_SQL = " UNION ALL ".join(_snapshot_diff_sql(n) for n in DIMENSIONS)
+
+_DRIVER_ATTRS = ["driver_ref", "number", "code", "name", "dob", "nationality"]
+_DRIVER_TIE = ", ".join(f"{f.name} ASC NULLS FIRST" for f in FEEDS["drivers"].schema.fields)
+DRIVER_HISTORY_VERSIONS_SQL = f"""WITH snaps AS (SELECT * FROM (SELECT DISTINCT * FROM drivers WHERE driverId IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY file_date, driverId ORDER BY driverRef ASC NULLS LAST, {_DRIVER_TIE}) = 1),
+b AS (SELECT file_date, row_number() OVER (ORDER BY file_date) AS idx FROM (SELECT DISTINCT file_date FROM drivers)),
+s AS (SELECT d.driverId AS driver_id, b.idx, d.driverRef AS driver_ref, d.number, d.code,
+             d.name.forename || ' ' || d.name.surname AS name, d.dob, d.nationality FROM snaps d JOIN b USING (file_date)),
+l AS (SELECT *, lag(idx) OVER w AS p_idx, {", ".join(f"lag({c}) OVER w AS p_{c}" for c in _DRIVER_ATTRS)}
+      FROM s WINDOW w AS (PARTITION BY driver_id ORDER BY idx)),
+v AS (SELECT *, sum(CASE WHEN p_idx IS NULL OR p_idx <> idx - 1 OR {" OR ".join(
+    f"p_{c} IS DISTINCT FROM {c}" for c in _DRIVER_ATTRS)} THEN 1 ELSE 0 END)
+      OVER (PARTITION BY driver_id ORDER BY idx ROWS UNBOUNDED PRECEDING) AS version FROM l),
+g AS (SELECT driver_id, version, min(idx) AS first_idx, max(idx) AS last_idx,
+             {", ".join(f"any_value({c}) AS {c}" for c in _DRIVER_ATTRS)} FROM v GROUP BY driver_id, version)
+SELECT g.driver_id, bf.file_date AS valid_from, bt.file_date AS valid_to, bt.file_date IS NULL AS is_current,
+       {", ".join(f"g.{c}" for c in _DRIVER_ATTRS)}
+FROM g JOIN b bf ON bf.idx = g.first_idx LEFT JOIN b bt ON bt.idx = g.last_idx + 1"""
