@@ -88,11 +88,6 @@ def text_profiles(docs: DataFrame) -> DataFrame:
     return map_texts(docs, profiles, f"doc_id long, lang string, {COUNTS}", "lang")
 
 
-def base_failed():
-    """The counting rule: too few words, or more than half of them in repeated three-word windows."""
-    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-
-
 def language_references(profiles: DataFrame) -> dict[str, dict[str, list[float]]]:
     """The share of each bin per supported language, summed over all texts that pass the counting rule.
 
@@ -100,7 +95,8 @@ def language_references(profiles: DataFrame) -> dict[str, dict[str, list[float]]
     """
     sizes = {"characters": N_CLASSES, "words": len(BINS) + 1}
     sums = [F.sum(F.col(name)[i]).alias(f"{name}{i}") for name, size in sizes.items() for i in range(size)]
-    rows = (profiles.filter(~base_failed() & F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(*sums).collect())
+    rows = (profiles.filter((F.col("n_words") >= MIN_WORDS) & (100 * F.col("n_repeat_words") <= 50 * F.col("n_words"))
+                            & F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(*sums).collect())
     out = {}
     for row in rows:
         out[row["lang"]] = {name: [row[f"{name}{i}"] / sum(row[f"{name}{j}"] for j in range(size))
@@ -108,46 +104,47 @@ def language_references(profiles: DataFrame) -> dict[str, dict[str, list[float]]
     return out
 
 
-def jensen_shannon(counts, reference: list[float]):
-    """Column: the Jensen-Shannon distance (base 2) between a histogram of counts and a reference."""
-    total = F.greatest(F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(1)).cast("double")
-
-    def part(x, q):
-        p = x / total
-        middle = (p + q) / 2
-        return (F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
-                + F.when(q > 0, q * F.log2(q / middle)).otherwise(0.0)) / 2
-
-    expected = F.array(*[F.lit(float(q)) for q in reference])
-    divergence = F.aggregate(F.zip_with(counts, expected, part), F.lit(0.0), lambda a, x: a + x)
-    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
+def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """The Jensen-Shannon distance (base 2) of each row of counts from a reference distribution."""
+    p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    middle = (p + reference) / 2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        parts = (np.where(p > 0, p * np.log2(p / middle), 0.0)
+                 + np.where(reference > 0, reference * np.log2(reference / middle), 0.0))
+    return np.sqrt(np.maximum(parts.sum(axis=1) / 2, 0.0))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """One row per document: counts, the nearest language's distances, base_failed and kept.
 
     Empty and null texts have zero counts and fail the counting rule.  Repeated rows
-    are judged one by one.  Without any reference (an empty corpus, or none in a
+    are judged one by one.  The counting rule fails fewer than 50 words, or more than half
+    of the words in repeated three-word windows.  Without any reference (an empty corpus, or none in a
     supported language) only the counting rule decides.
     """
-    profiles = text_profiles(docs)
-    references = language_references(profiles)
-    distances = [F.struct((jensen_shannon(F.col("characters"), r["characters"]) / MAX_CHARACTER_DISTANCE
-                           + jensen_shannon(F.col("words"), r["words"]) / MAX_WORD_DISTANCE).alias("sum"),
-                          jensen_shannon(F.col("characters"), r["characters"]).alias("characters"),
-                          jensen_shannon(F.col("words"), r["words"]).alias("words"),
-                          F.lit(lang).alias("lang")) for lang, r in sorted(references.items())]
-    empty = F.lit(None).cast("struct<sum:double,characters:double,words:double,lang:string>")
-    nearest = F.array_min(F.array(*distances)) if distances else empty
-    strange = ((F.col("nearest.characters") > MAX_CHARACTER_DISTANCE)
-               | ((F.col("n_words") >= MIN_WORDS_FOR_WORD_DISTANCE) & (F.col("nearest.words") > MAX_WORD_DISTANCE)))
-    return (profiles.withColumn("nearest", nearest)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    base_failed().alias("base_failed"),
-                    (~base_failed() & ~F.coalesce(strange, F.lit(False))).alias("kept"),
-                    F.col("nearest.lang").alias("nearest_lang"),
-                    F.col("nearest.characters").alias("character_distance"),
-                    F.col("nearest.words").alias("word_distance")))
+    references = language_references(text_profiles(docs))
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+    def verdicts(ids, texts):
+        table = _word_table()
+        *counts, characters, words = map(np.array, zip(*(profile(text, table) for text in texts)))
+        nearest = np.full((len(ids), 2), np.nan)
+        langs = np.full(len(ids), None, object)
+        for lang, reference in sorted(references.items()):
+            found = np.stack([jensen_shannon(characters, np.array(reference["characters"])),
+                              jensen_shannon(words, np.array(reference["words"]))], axis=1)
+            closer = ~(nearest.sum(axis=1) <= found.sum(axis=1))
+            nearest[closer], langs[closer] = found[closer], lang
+        n_words, repeated = counts[0], counts[4]
+        failed = (n_words < MIN_WORDS) | (100 * repeated > 50 * n_words)
+        strange = ((nearest[:, 0] > MAX_CHARACTER_DISTANCE)
+                   | ((n_words >= MIN_WORDS_FOR_WORD_DISTANCE) & (nearest[:, 1] > MAX_WORD_DISTANCE)))
+        return {"doc_id": ids, **dict(zip(names, counts)), "base_failed": failed, "kept": ~failed & ~strange,
+                "nearest_lang": langs, "character_distance": nearest[:, 0], "word_distance": nearest[:, 1]}
+
+    return map_texts(docs, verdicts, "doc_id long, " + ", ".join(f"{name} long" for name in names)
+                     + ", base_failed boolean, kept boolean, nearest_lang string, character_distance double, "
+                     "word_distance double")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
