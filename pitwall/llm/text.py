@@ -80,11 +80,11 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def map_texts(docs: DataFrame, function: Callable[[list, list[bytes]], dict[str, object]], schema: str,
+def map_texts(docs: DataFrame, function: Callable[[list, list[bytes]], dict[str, object]], schema,
               *columns: str, id_column: str = "doc_id") -> DataFrame:
     """Apply ``function`` to (ids, texts, *columns) of each batch; a null text counts as empty.
 
-    The function returns the output columns of ``schema`` by name.
+    The function returns the output columns of ``schema`` by name, with any number of rows.
     """
     rows = docs.select(F.col(id_column), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"), *columns)
     out_schema = docs.sparkSession.createDataFrame([], schema).schema
