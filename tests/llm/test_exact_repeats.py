@@ -59,7 +59,7 @@ def test_repeated_null_and_missing_rows(spark):
 
 
 def test_cut_documents_keep_their_columns(spark):
-    passage = "é".join(chr(97 + i * i % 26) for i in range(90))
+    passage = "é".join(random.Random(2).choices("abcdefghijklm", k=90))
     docs = spark.createDataFrame([("en", 1, passage, 5), ("de", 2, "own " + passage[:80] + "words", 5)],
                                  "lang string, doc_id long, text string, n_chars int")
     got = x.cut_repeats(docs)
