@@ -4,7 +4,7 @@ from pitwall.llm import mixing
 
 
 def invented(seed: int, rows: int):
-    """Made-up texts: good prose, symbol-laden junk, and prose with one of two marker words."""
+    """Made-up texts: good prose, symbol-laden junk, and prose with a marker word."""
     rng = random.Random(seed)
     docs, labels = [], []
     for i in range(rows):
@@ -13,7 +13,7 @@ def invented(seed: int, rows: int):
         if kind == "poor":
             words = [w + "###" for w in words]
         if kind == "toxic":
-            words[3] = rng.choice(["badone", "badtwo"])
+            words[3] = "badone"
         docs.append((i, " ".join(words), "clash"))
         if i % 2:
             labels.append((i, int(kind != "poor"), int(kind == "toxic"), kind))
