@@ -55,13 +55,16 @@ def threads(messages: DataFrame) -> DataFrame:
     while True:
         above = rows.filter("depth > 0").select(F.col("conv_id").alias("_c"), F.col("turn").alias("_t"),
                                                 F.col("thread").alias("_thread"), F.col("depth").alias("_depth"))
-        nearer = rows.join(above, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("thread") == F.col("_t")), "left")
-        if not nearer.filter("_t is not null and depth > 0").limit(1).count():
+        replies = F.col("depth") > 0
+        rows = rows.join(above, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("thread") == F.col("_t")), "left").select(
+            "conv_id", "turn", "reply_to",
+            F.when(replies, F.coalesce("_thread", "thread")).otherwise(F.col("thread")).alias("thread"),
+            F.when(replies, F.col("depth") + F.coalesce("_depth", F.lit(0))).otherwise(F.lit(0)).alias("depth"),
+            (replies & F.col("_t").isNotNull()).alias("moved")).checkpoint()
+        moved = rows.filter("moved").limit(1).count()
+        rows = rows.drop("moved")
+        if not moved:
             return rows
-        rows = nearer.select("conv_id", "turn", "reply_to",
-                             F.when(F.col("depth") > 0, F.coalesce("_thread", "thread")).otherwise(F.col("thread")).alias("thread"),
-                             F.when(F.col("depth") > 0, F.col("depth") + F.coalesce("_depth", F.lit(0)))
-                             .otherwise(F.lit(0)).alias("depth")).checkpoint()
 
 
 def unquoted_conversations(messages: DataFrame) -> DataFrame:
