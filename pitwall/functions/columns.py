@@ -47,7 +47,7 @@ def parse_timestamp(date: str | Column, time: str | Column) -> Column:
 def parse_date(text: str | Column) -> Column:
     """A 'yyyy-MM-dd' date, NULL when it does not parse."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.to_date(F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd Z")))
+    return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
 
 
 def timing_ms(text: str | Column, pattern: str = LAP_TIME_PATTERN) -> Column:

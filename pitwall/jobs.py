@@ -160,6 +160,19 @@ def _ingest_fact(name: str):
     return job
 
 
+def _present(name: str):
+    def job(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+        from pitwall.plans.lakehouse import present_table
+        return present_table(lakehouse(spark, warehouse), Landing(spark, landing_dir), name)
+    job.__name__ = f"update_{name}"
+    job.__doc__ = f"Apply every results batch, in date order, to the stored {name} table."
+    return job
+
+
+update_race_results = _present("race_results")
+update_driver_standings = _present("driver_standings")
+update_constructor_standings = _present("constructor_standings")
+update_calculated_race_results = _present("calculated_race_results")
 ingest_circuits = _ingest_dimension("circuits")
 ingest_races = _ingest_dimension("races")
 ingest_constructors = _ingest_dimension("constructors")
@@ -179,10 +192,7 @@ def backfill_ingest(spark: SparkSession, landing_dir: str, warehouse: str | None
 def backfill_presentation(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the processed layer if needed, then the presentation layer; rows per (table, season)."""
     from pitwall.plans import lakehouse as lhm
-    lh = lakehouse(spark, warehouse)
-    landing = Landing(spark, landing_dir)
-    lhm.backfill_ingest(lh, landing)
-    return lhm.backfill_presentation(lh, landing)
+    return lhm.backfill_presentation(lakehouse(spark, warehouse), Landing(spark, landing_dir))
 
 
 def rebuild_layers(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -11,13 +11,13 @@ executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, members: DataFrame, node: str, groups: Sequence[str],
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, members: DataFrame, node: str, groups: Sequence[str]) -> DataFrame:
     """(node, component) where component is the smallest node id reachable through shared groups.
 
     ``nodes`` lists every node (isolated ones included); ``members`` holds
@@ -25,7 +25,7 @@ def connected_components(nodes: DataFrame, members: DataFrame, node: str, groups
     """
     members = members.select(node, *groups).distinct().checkpoint()
     labels = nodes.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_min = (members.join(labels, node).groupBy(*groups).agg(F.min("component").alias("_g")))
         reached = members.join(group_min, list(groups)).groupBy(node).agg(F.min("_g").alias("_r"))
         updated = (labels.join(reached, node, "left")
@@ -35,16 +35,15 @@ def connected_components(nodes: DataFrame, members: DataFrame, node: str, groups
         labels = updated.drop("_moved")
         if not moved:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
-def hop_distances(members: DataFrame, node: str, groups: Sequence[str], source, max_rounds: int = 1000) -> DataFrame:
+def hop_distances(members: DataFrame, node: str, groups: Sequence[str], source) -> DataFrame:
     """(node, hops): links on the shortest path from ``source`` through shared groups."""
     members = members.select(node, *groups).distinct().checkpoint()
     frontier = members.filter(F.col(node) == source).select(node).distinct().withColumn("hops", F.lit(0))
     visited = frontier.checkpoint()
     frontier = visited
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         reached_groups = members.join(frontier.select(node), node, "left_semi").select(*groups).distinct()
         nxt = (members.join(reached_groups, list(groups), "left_semi").select(node).distinct()
                .join(visited.select(node), node, "left_anti").withColumn("hops", F.lit(step))).checkpoint()
@@ -52,11 +51,10 @@ def hop_distances(members: DataFrame, node: str, groups: Sequence[str], source,
             return visited
         visited = visited.unionByName(nxt).checkpoint()
         frontier = nxt
-    raise RuntimeError("hop distances did not converge")
 
 
 def finishing_order_pagerank(entries: DataFrame, group: str, node: str, order: str, damping: float = 0.85,
-                             tolerance: float = 1e-12, max_rounds: int = 2000) -> DataFrame:
+                             tolerance: float = 1e-12) -> DataFrame:
     """PageRank on the "finished behind" graph of ranked groups (e.g. races), without listing pairs.
 
     In every group, each member links to every member with a strictly smaller
@@ -82,7 +80,7 @@ def finishing_order_pagerank(entries: DataFrame, group: str, node: str, order: s
     # most damping / (1 - damping) times the last step.
     step_limit = tolerance * (1 - damping) / damping
     dangling = ranks.filter(F.col("_out") == 0).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         share = ranks.select(node, F.when(F.col("_out") > 0, F.col("score") / F.col("_out"))
                              .otherwise(F.lit(0.0)).alias("_share"))
         received = (links.join(share, node).withColumn("_in", F.coalesce(F.sum("_share").over(behind), F.lit(0.0)))
@@ -97,4 +95,3 @@ def finishing_order_pagerank(entries: DataFrame, group: str, node: str, order: s
         dangling = stats.dangling or 0.0
         if stats.diff <= step_limit:
             return ranks.select(node, "score")
-    raise RuntimeError("pagerank did not converge")

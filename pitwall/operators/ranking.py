@@ -68,6 +68,14 @@ def group_sum(df: DataFrame, keys: Sequence[str], value: str, name: str | None =
     return df.groupBy(*keys).agg(F.sum(value).alias(name or f"total_{value}"))
 
 
+def exact_sum(value: str) -> Column:
+    """Sum of a decimal quantity held as doubles, the same in whatever order rows arrive.
+
+    Ranks join back on such sums, so computing one twice must give equal values.
+    """
+    return F.sum(F.col(value).cast("decimal(20,6)")).cast("double")
+
+
 def conditional_count(cond: Column) -> Column:
     """Count of rows meeting ``cond``; 0 when none do."""
     return F.count_if(F.coalesce(cond, F.lit(False))).cast("bigint")

@@ -101,7 +101,7 @@ def quarantined_rows(raw: DataFrame, feed: Feed) -> DataFrame:
         return df.select(F.lit(feed.name).alias("feed"), F.col(BATCH), F.lit(reason).alias("reason"),
                          record.alias("record"))
 
-    null_key = tag(raw.select(*cols).filter(~_not_null(feed.id_cols)), "null_key")
+    null_key = tag(raw.select(*cols).filter(~_not_null(feed.id_cols)).dropDuplicates(), "null_key")
     if feed.kind == "dimension":
         distinct = raw.select(*cols).filter(_not_null(feed.id_cols)).dropDuplicates()
         kept = dimension_rows(raw, feed)
@@ -121,26 +121,3 @@ def quarantine_counts(raw: DataFrame, feed: Feed) -> DataFrame:
     """(feed, file_date, reason, quarantined_rows) for every reason that set rows aside."""
     return (quarantined_rows(raw, feed).groupBy("feed", BATCH, "reason")
             .agg(F.count(F.lit(1)).alias("quarantined_rows")))
-
-
-def latest_valid_rows(raw: DataFrame, feed: Feed, batches: list[str]) -> DataFrame:
-    """The current row per key after folding ``batches`` in order, in one aggregation.
-
-    For facts whose conflict key is the table key: per key and batch, the
-    smallest and largest row decide whether that batch loaded it; the latest
-    batch that did wins.  One map-side-combined aggregation replaces
-    "validate each batch, then take the latest version" (two shuffles).  Meant
-    for a short batch list: it holds two structs per batch per key.
-    """
-    cols = _columns(raw, feed)
-    row = F.struct(*[F.col(c) for c in cols])
-    aggs = []
-    for i, b in enumerate(batches):
-        in_batch = F.col(BATCH) == b
-        aggs += [F.min(F.when(in_batch, row)).alias(f"_lo{i}"), F.max(F.when(in_batch, row)).alias(f"_hi{i}")]
-    grouped = raw.select(*cols).filter(_not_null(feed.id_cols)).groupBy(*feed.conflict_cols).agg(*aggs)
-    loaded = [F.when(F.col(f"_lo{i}").isNotNull() & F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}")),
-                     F.col(f"_lo{i}")) for i in range(len(batches))]
-    latest = F.coalesce(*reversed(loaded)) if len(loaded) > 1 else loaded[0]
-    picked = grouped.select(*feed.conflict_cols, latest.alias("_r")).filter(F.col("_r").isNotNull())
-    return picked.select(*[F.col(c) if c in feed.conflict_cols else F.col(f"_r.{c}").alias(c) for c in cols])

@@ -6,14 +6,13 @@ Layout under ``root``::
                     results pit_stops lap_times qualifying (keyed upserts,
                                                             partitioned by race_bucket)
                     quarantine (rejected rows, partitioned by feed and file_date)
-                    load_steps (completed steps, for restarts)
+                    load_steps (started and completed steps, for restarts)
     presentation/   race_results driver_standings constructor_standings
                     calculated_race_results (all partitioned by race_year)
 
-Every job is a *step* (table, batch).  A completed step is recorded in
-``load_steps``; a restarted backfill skips recorded steps and re-runs the
-interrupted one.  All writes are idempotent per step (keyed upserts and whole
-partition replacement), so re-running a half-written step repairs it.
+Every job is a *step* (table, batch).  ``load_steps`` records when a step starts
+and completes; a restarted backfill skips completed steps.  A table whose step
+started but never completed is emptied and all its batches are loaded again.
 """
 
 from __future__ import annotations
@@ -32,9 +31,9 @@ from pitwall.operators import validate
 from pitwall.plans import presentation as pres
 from pitwall.plans.processed import conform
 from pitwall.session import session_conf
-from pitwall.sinks.tables import (overwrite_partitions, overwrite_table, upsert_columns, upsert_rows,
-                                  write_declared_schema)
-from pitwall.sources.landing import Landing
+from pitwall.sinks.tables import (empty_table, in_partitions, overwrite_partitions, overwrite_table,
+                                  replace_partitions, upsert_columns, upsert_rows, write_declared_schema)
+from pitwall.sources.landing import Landing, with_file_date
 from pitwall.sources.schemas import DIMENSIONS, FACTS, FEEDS
 
 BUCKET = "race_bucket"
@@ -46,22 +45,24 @@ STANDINGS_KEYS = {"driver_standings": ["race_year", "driver_name", "driver_natio
                   "constructor_standings": ["race_year", "team"]}
 
 
-class Interrupted(RuntimeError):
-    """A run stopped on request after a given number of steps."""
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
 
 
 @dataclass
 class Lakehouse:
     """Processed and presentation databases stored under ``root``.
 
-    ``buckets`` sets how many hash ranges of race_id the processed facts are
-    partitioned into: an upsert rewrites only the ranges its batch touches.
+    Opening a folder that an earlier process filled registers its tables again.
+    Processed facts are partitioned by ranges of ``races_per_bucket`` race ids:
+    an upsert rewrites only the ranges its batch touches, and the number of
+    ranges grows with the calendar.
     """
 
     spark: SparkSession
     root: str
     name: str | None = None
-    buckets: int = 16
+    races_per_bucket: int = 200
 
     def __post_init__(self) -> None:
         suffix = self.name or hashlib.sha1(self.root.encode()).hexdigest()[:10]
@@ -75,18 +76,29 @@ class Lakehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.processed_db} LOCATION '{root}/processed'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.presentation_db} LOCATION '{root}/presentation'")
 
-    def drop_layers(self) -> None:
-        """Drop both derived databases with their data; landing data is never touched."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS {self.processed_db} CASCADE")
-        self.spark.sql(f"DROP DATABASE IF EXISTS {self.presentation_db} CASCADE")
+        declare = lambda name, ddl, parts=(): write_declared_schema(self.spark, self.table(name), ddl, parts)
+        declare("load_steps", "step STRING, file_date STRING, event STRING, logged_at TIMESTAMP")
+        declare("quarantine", "reason STRING, record STRING, feed STRING, file_date STRING", ["feed", "file_date"])
+        for name, feed in FEEDS.items():
+            rows = stamp_ingestion(conform(self.spark.createDataFrame([], with_file_date(feed.schema)), feed))
+            if name in FACTS:
+                declare(name, _ddl(rows.withColumn(BUCKET, self.bucket(F.col("race_id")))), [BUCKET])
+            else:
+                declare(name, _ddl(rows))
+        declare("race_results", _ddl(pres.widen_results(self.read("results"), self)), ["race_year"])
+        declare("driver_standings", _ddl(pres.driver_standings(self.read("race_results"))), ["race_year"])
+        declare("constructor_standings", _ddl(pres.constructor_standings(self.read("race_results"))), ["race_year"])
+        declare("calculated_race_results", CALCULATED_DDL, ["race_year"])
+
+    def clear_layers(self) -> None:
+        """Empty every derived table and the step log; landing data is never touched."""
+        for name in ("load_steps", "quarantine", *FEEDS, *PRESENTATION):
+            empty_table(self.spark, self.table(name))
 
     def table(self, name: str) -> str:
         db = self.presentation_db if name in PRESENTATION else self.processed_db
         return f"{db}.{name}"
 
-    def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.table(name))
-
     def read(self, name: str) -> DataFrame:
         """A stored table with its documented columns (storage-only columns dropped)."""
         self.spark.catalog.refreshTable(self.table(name))   # pick up files a rewrite just replaced
@@ -105,36 +117,34 @@ class Lakehouse:
         return self.read(name)
 
     def bucket(self, race_id: Column) -> Column:
-        return F.pmod(F.xxhash64(race_id), F.lit(self.buckets)).cast("int")
+        return F.floor(race_id / self.races_per_bucket).cast("int")
 
     # -- step log -------------------------------------------------------------
-    def completed(self) -> set[tuple[str, str]]:
-        if not self.exists("load_steps"):
-            return set()
-        return {(r.step, r.file_date) for r in self.spark.table(self.table("load_steps")).collect()}
-
-    def forget(self, steps: list[tuple[str, str]]) -> None:
-        """Drop step records so those steps run again (the log is rewritten whole; it is tiny)."""
-        if not self.exists("load_steps") or not steps:
-            return
-        log = self.spark.table(self.table("load_steps"))
-        drop = self.spark.createDataFrame(steps, "step string, file_date string")
-        kept = log.join(drop, ["step", "file_date"], "left_anti").collect()
-        self.spark.sql(f"DROP TABLE {self.table('load_steps')}")
-        self.record_all([(r.step, r.file_date) for r in kept])
-
-    def record(self, step: str, file_date: str) -> None:
-        self.record_all([(step, file_date)])
-
-    def record_all(self, steps: list[tuple[str, str]]) -> None:
-        if not steps:
-            return
-        row = self.spark.createDataFrame(steps, "step string, file_date string")
-        row = row.withColumn("completed_at", F.current_timestamp())
-        if self.exists("load_steps"):
-            row.write.mode("append").insertInto(self.table("load_steps"))
-        else:
-            row.write.format("parquet").saveAsTable(self.table("load_steps"))
+    def log(self, event: str, steps: list[tuple[str, str]]) -> None:
+        """Append what happened to some steps: 'started', 'completed' or 'forgotten'."""
+        if steps:
+            rows = self.spark.createDataFrame(steps, "step string, file_date string").coalesce(1)
+            (rows.withColumn("event", F.lit(event)).withColumn("logged_at", F.current_timestamp())
+             .write.mode("append").insertInto(self.table("load_steps")))
+
+    def steps(self, event: str) -> set[tuple[str, str]]:
+        """The steps whose latest event is ``event`` (one row per table and batch)."""
+        self.spark.catalog.refreshTable(self.table("load_steps"))
+        latest = self.spark.table(self.table("load_steps")).groupBy("step", "file_date").agg(
+            F.max_by("event", "logged_at").alias("event"))
+        return {(r.step, r.file_date) for r in latest.filter(F.col("event") == event).collect()}
+
+    def repair(self) -> None:
+        """Empty every table with an unfinished step and forget its steps, so all its batches load again.
+
+        An overwrite that stopped part-way may have lost rows of earlier batches,
+        so repeating its own batch alone would not bring them back.
+        """
+        unfinished = self.steps("started")
+        torn = {step for step, _ in unfinished}
+        for step in torn:
+            empty_table(self.spark, self.table(step.split(":")[1]))
+        self.log("forgotten", sorted(s for s in unfinished | self.steps("completed") if s[0] in torn))
 
 
 # -- processed layer loads ------------------------------------------------------
@@ -177,31 +187,46 @@ def load_fact(lh: Lakehouse, landing: Landing, name: str, file_date: str,
 
 # -- presentation layer ------------------------------------------------------------
 
-def recompute_affected(df: DataFrame, changed: DataFrame, group: str) -> DataFrame:
-    """All rows, from every batch, of the groups (e.g. seasons) that ``changed`` touches."""
-    groups = changed.select(F.col(group).alias("_g")).distinct()
-    return df.join(groups, df[group].eqNullSafe(groups["_g"]), "left_semi")
+def touched_races(lh: Lakehouse, file_date: str) -> DataFrame:
+    """(race_id, race_year) of the races that hold a result last written by this batch."""
+    batch = lh.read("results").filter(F.col("file_date") == file_date).select("race_id")
+    return lh.read("races").select("race_id", "race_year").join(batch, "race_id", "left_semi")
+
+
+def touched_seasons(lh: Lakehouse, file_date: str) -> list[int | None]:
+    """The seasons of the races a batch touched: one value per season."""
+    return [r.race_year for r in touched_races(lh, file_date).select("race_year").distinct().collect()]
 
 
 def present_race_results(lh: Lakehouse, file_date: str) -> None:
-    """Widen the results a batch last wrote and upsert them by race and driver."""
-    batch = lh.read("results").filter(F.col("file_date") == file_date)
-    rows = pres.widen_results(batch, lh)
-    upsert_rows(rows, lh.table("race_results"), ["race_id", "driver_id"], ["race_year"], verify_unique=False)
+    """Widen all current results of the races a batch touched and replace those races.
+
+    Replacing whole races removes a row whose result was sent again for another
+    driver or with an unknown link.
+    """
+    seasons = touched_seasons(lh, file_date)
+    if not seasons:
+        return
+    races = touched_races(lh, file_date).select("race_id")
+    rows = pres.widen_results(lh.read("results").join(races, "race_id", "left_semi"), lh)
+    others = lh.read("race_results").filter(in_partitions(["race_year"], [(y,) for y in seasons])).join(
+        races, "race_id", "left_anti")
+    replace_partitions(others.unionByName(rows), lh.table("race_results"), "race_year", seasons)
 
 
 def present_standings(lh: Lakehouse, file_date: str, which: str) -> None:
     """Recompute every season the batch touched, from all its rows, and replace those seasons."""
-    rr = lh.read("race_results")
-    affected = recompute_affected(rr, rr.filter(F.col("file_date") == file_date), "race_year")
+    seasons = touched_seasons(lh, file_date)
+    if not seasons:
+        return
+    affected = lh.read("race_results").filter(in_partitions(["race_year"], [(y,) for y in seasons]))
     build = pres.driver_standings if which == "driver_standings" else pres.constructor_standings
-    overwrite_partitions(build(affected), lh.table(which), ["race_year"])
+    replace_partitions(build(affected), lh.table(which), "race_year", seasons)
 
 
 def present_calculated(lh: Lakehouse, file_date: str) -> None:
     """Score the batch's top-ten finishes and merge them column by column."""
     table = lh.table("calculated_race_results")
-    write_declared_schema(lh.spark, table, CALCULATED_DDL, ["race_year"])
     batch = lh.read("results").filter(F.col("file_date") == file_date)
     scored = pres.scored_rows(batch, lh).drop("file_date")
     upsert_columns(scored, table, ["driver_id", "race_id"], ["position", "points", "calculated_points"],
@@ -250,45 +275,23 @@ def present_waves(lh: Lakehouse, batches: list[str]) -> list[Wave]:
     return waves
 
 
-def run_waves(lh: Lakehouse, waves: list[Wave], stop_after: int | None = None, parallel: int = 4) -> int:
-    """Run waves in order, skipping recorded steps; returns how many steps ran.
-
-    ``stop_after`` stops the run (raising :class:`Interrupted`) once that many
-    steps have run, for rehearsing restarts.
-    """
-    done = lh.completed()
-    ran = 0
+def run_waves(lh: Lakehouse, waves: list[Wave], parallel: int = 4) -> None:
+    """Run waves in order, skipping completed steps and repairing tables an earlier run left half-written."""
     with session_conf(lh.spark):
+        lh.repair()
+        done = lh.steps("completed")
         for wave in waves:
             todo = [step for step in wave if (step[0], step[1]) not in done]
-            if stop_after is not None:
-                todo = todo[:max(stop_after - ran, 0)]
             if not todo:
-                if stop_after is not None and ran >= stop_after and any(
-                        (s[0], s[1]) not in done for s in wave):
-                    raise Interrupted(f"stopped after {ran} steps")
                 continue
+            lh.log("started", [(step[0], step[1]) for step in todo])
             with ThreadPoolExecutor(max_workers=min(parallel, len(todo))) as pool:
-                futures = [(step, pool.submit(step[2])) for step in todo]
-            finished, rejected, errors = [], [], []
-            for step, future in futures:
-                try:
-                    out = future.result()
-                    finished.append(step)
-                    if out is not None and step[0].startswith("ingest:"):
-                        rejected.append(out)
-                except Exception as exc:
-                    errors.append(exc)
+                outcomes = list(pool.map(lambda step: step[2](), todo))
+            rejected = [out for out in outcomes if out is not None]
             if rejected:
                 overwrite_partitions(reduce(DataFrame.unionByName, rejected), lh.table("quarantine"),
                                      ["feed", "file_date"])
-            lh.record_all([(step[0], step[1]) for step in finished])
-            ran += len(finished)
-            if errors:
-                raise errors[0]
-            if stop_after is not None and ran >= stop_after and len(todo) < len(wave):
-                raise Interrupted(f"stopped after {ran} steps")
-    return ran
+            lh.log("completed", [(step[0], step[1]) for step in todo])
 
 
 # -- reports of what the layers hold -------------------------------------------------
@@ -324,54 +327,67 @@ def layer_counts(lh: Lakehouse) -> DataFrame:
 
 # -- jobs ---------------------------------------------------------------------------
 
-def backfill_ingest(lh: Lakehouse, landing: Landing, stop_after: int | None = None) -> DataFrame:
+def backfill_waves(lh: Lakehouse, landing: Landing) -> list[Wave]:
+    """Dimensions from the first batch, every fact batch in date order, then the presentation steps."""
+    batches = landing.fact_batches()
+    return (ingest_waves(lh, landing, batches, dimension_batch=landing.first_batch("races"))
+            + present_waves(lh, batches))
+
+
+def backfill_ingest(lh: Lakehouse, landing: Landing) -> DataFrame:
     """Dimensions from the first batch, then every fact batch in date order."""
-    batches = landing.batches("results")
-    run_waves(lh, ingest_waves(lh, landing, batches, dimension_batch=landing.first_batch("races")), stop_after)
+    run_waves(lh, ingest_waves(lh, landing, landing.fact_batches(), dimension_batch=landing.first_batch("races")))
     return load_audit(lh)
 
 
-def backfill_presentation(lh: Lakehouse, landing: Landing, stop_after: int | None = None) -> DataFrame:
-    """Apply every batch, in date order, to the four presentation tables."""
-    run_waves(lh, present_waves(lh, landing.batches("results")), stop_after)
+def backfill_presentation(lh: Lakehouse, landing: Landing) -> DataFrame:
+    """Apply every batch, in date order, to the four presentation tables (after any missing loads)."""
+    run_waves(lh, backfill_waves(lh, landing))
     return presentation_audit(lh)
 
 
-def backfill(lh: Lakehouse, landing: Landing, stop_after: int | None = None) -> DataFrame:
+def backfill(lh: Lakehouse, landing: Landing) -> DataFrame:
     """The whole backfill: processed layer, then presentation layer; restartable."""
-    batches = landing.batches("results")
-    waves = (ingest_waves(lh, landing, batches, dimension_batch=landing.first_batch("races"))
-             + present_waves(lh, batches))
-    run_waves(lh, waves, stop_after)
+    run_waves(lh, backfill_waves(lh, landing))
     return layer_counts(lh)
 
 
 def resume_backfill(lh: Lakehouse, landing: Landing) -> DataFrame:
-    """Finish a stopped backfill: recorded steps are skipped, the interrupted one redone."""
+    """Finish a stopped backfill: completed steps are skipped, half-written tables loaded again."""
     return backfill(lh, landing)
 
 
 def rebuild_layers(lh: Lakehouse, landing: Landing) -> DataFrame:
-    """Drop both derived layers, recreate them and reload them from the landing feeds."""
-    lh.drop_layers()
-    lh.create_layers()
+    """Empty both derived layers and reload them from the landing feeds."""
+    lh.clear_layers()
     return backfill(lh, landing)
 
 
+def present_table(lh: Lakehouse, landing: Landing, name: str) -> DataFrame:
+    """Load results and update one presentation table, batch by batch; returns the stored table."""
+    needed = ["race_results", name] if name in STANDINGS_KEYS else [name]
+    dates = landing.batches("results")
+    waves = ingest_waves(lh, landing, [], dimension_batch=landing.first_batch("races"))
+    for d in dates:
+        waves += ingest_waves(lh, landing, [d], facts=("results",))
+        waves += [[(f"present:{n}", d, lambda f=PRESENT_STEPS[n], d=d: f(lh, d))] for n in needed]
+    run_waves(lh, waves)
+    return lh.read(name)
+
+
 def run_batch(lh: Lakehouse, landing: Landing, file_date: str) -> DataFrame:
     """Ingest one batch's four fact feeds and update the presentation tables.
 
     Earlier batches must already be loaded (a fresh store is first brought up to
     date).  Reports, per table, what the batch wrote.
     """
-    batches = landing.batches("results")
-    earlier = [d for d in batches if d < file_date]
-    first = landing.first_batch("races")
-    run_waves(lh, ingest_waves(lh, landing, earlier, dimension_batch=first) + present_waves(lh, earlier))
-    for wave in ingest_waves(lh, landing, [file_date]) + present_waves(lh, [file_date]):
-        # The batch itself always runs, so a replay re-applies it.
-        lh.forget([(step, d) for step, d, _ in wave])
-        run_waves(lh, [wave])
+    earlier = [d for d in landing.fact_batches() if d < file_date]
+    run_waves(lh, ingest_waves(lh, landing, earlier, dimension_batch=landing.first_batch("races"))
+              + present_waves(lh, earlier))
+    batch = ingest_waves(lh, landing, [file_date]) + present_waves(lh, [file_date])
+    # The batch itself always runs, so a replay re-applies it.
+    lh.log("forgotten", [(step, d) for wave in batch for step, d, _ in wave])
+    run_waves(lh, batch)
     return batch_report(lh, file_date)
 
 
@@ -382,11 +398,11 @@ def batch_report(lh: Lakehouse, file_date: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
 
     rr = lh.read("race_results")
-    touched = rr.filter(F.col("file_date") == file_date)
+    seasons = in_partitions(["race_year"], [(y,) for y in touched_seasons(lh, file_date)])
     frames = [count(lh.read(n).filter(F.col("file_date") == file_date), n) for n in FACTS]
-    frames.append(count(touched, "race_results"))
+    frames.append(count(rr.filter(F.col("file_date") == file_date), "race_results"))
     for name in STANDINGS_KEYS:
-        frames.append(count(recompute_affected(lh.read(name), touched, "race_year"), name))
+        frames.append(count(lh.read(name).filter(seasons), name))
     scored = pres.scored_rows(lh.read("results").filter(F.col("file_date") == file_date), lh)
     frames.append(count(scored.select("driver_id", "race_id").distinct(), "calculated_race_results"))
     return _union(frames)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score
 from pitwall.operators.conform import pick_one
-from pitwall.operators.ranking import competition_rank, conditional_count
+from pitwall.operators.ranking import competition_rank, conditional_count, exact_sum
 from pitwall.plans.processed import PROCESSED_LAYER_SQL, Processed, processed_layer_sql
 
 RACE_RESULTS_COLUMNS = ["race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_id",
@@ -60,14 +60,14 @@ def race_results(proc: Processed) -> DataFrame:
 def driver_standings(race_results_df: DataFrame) -> DataFrame:
     """Points, wins and season rank per (race_year, driver_name, driver_nationality)."""
     totals = race_results_df.groupBy("race_year", "driver_name", "driver_nationality").agg(
-        F.sum("points").alias("total_points"), conditional_count(F.col("position") == 1).alias("wins"))
+        exact_sum("points").alias("total_points"), conditional_count(F.col("position") == 1).alias("wins"))
     return competition_rank(totals, [("total_points", True), ("wins", True)], ["race_year"])
 
 
 def constructor_standings(race_results_df: DataFrame) -> DataFrame:
     """Points, wins and season rank per (race_year, team), both cars counted."""
     totals = race_results_df.groupBy("race_year", "team").agg(
-        F.sum("points").alias("total_points"), conditional_count(F.col("position") == 1).alias("wins"))
+        exact_sum("points").alias("total_points"), conditional_count(F.col("position") == 1).alias("wins"))
     return competition_rank(totals, [("total_points", True), ("wins", True)], ["race_year"])
 
 

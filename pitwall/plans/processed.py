@@ -35,11 +35,6 @@ def conform(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.select(*cols, F.col("file_date"))
 
 
-# Up to this many landing batches, facts keyed by their conflict key are folded
-# in a single aggregation (see validate.latest_valid_rows).
-MAX_INLINE_BATCHES = 32
-
-
 class Processed:
     """Current processed tables computed from a landing zone."""
 
@@ -69,13 +64,7 @@ class Processed:
 
     def fact(self, name: str) -> DataFrame:
         """The table after folding every batch: the latest loaded row per key."""
-        feed = FEEDS[name]
-        rename = {v: k for k, v in feed.renames.items()}
-        if tuple(rename[k] for k in feed.merge_keys) == feed.conflict_cols:
-            batches = self.landing.batches(name)
-            if 0 < len(batches) <= MAX_INLINE_BATCHES:
-                return conform(validate.latest_valid_rows(self.landing.feed(name), feed, batches), feed)
-        return pick_one(self.fact_batches(name), feed.merge_keys, [("file_date", True)])
+        return pick_one(self.fact_batches(name), FEEDS[name].merge_keys, [("file_date", True)])
 
     def entries(self) -> DataFrame:
         """One result per (race_id, driver_id) of a known race, with its season and round.

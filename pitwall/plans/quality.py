@@ -92,8 +92,8 @@ def _quarantine_sql(name: str) -> str:
         rejected = (f"SELECT file_date, sum(c) AS n FROM (SELECT file_date, count(*) AS c FROM {base} "
                     f"GROUP BY file_date, {conflict} HAVING count(*) > 1) GROUP BY file_date")
         reason = "conflicting_key"
-    return (f"SELECT '{name}' AS feed, file_date, 'null_key' AS reason, count(*) AS quarantined_rows FROM {name} "
-            f"WHERE {null} GROUP BY file_date UNION ALL SELECT '{name}', file_date, '{reason}', "
+    return (f"SELECT '{name}' AS feed, file_date, 'null_key' AS reason, count(*) AS quarantined_rows "
+            f"FROM (SELECT DISTINCT * FROM {name}) WHERE {null} GROUP BY file_date UNION ALL SELECT '{name}', file_date, '{reason}', "
             f"CAST(n AS BIGINT) FROM ({rejected}) WHERE n > 0")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import modern_points, parse_date
 from pitwall.operators import validate
 from pitwall.operators.conform import join_required_dimension, pick_one
-from pitwall.operators.ranking import competition_rank, conditional_count
+from pitwall.operators.ranking import competition_rank, conditional_count, exact_sum
 from pitwall.operators.stats import pearson
 from pitwall.plans.processed import PROCESSED_LAYER_SQL, Processed
 from pitwall.sources.schemas import FEEDS
@@ -58,19 +58,21 @@ def season_table(proc: Processed) -> DataFrame:
     ``raced`` marking the rounds the driver actually entered.
     """
     entries = proc.entries().filter(F.col("round").isNotNull())
-    per_round = entries.groupBy("race_year", "round", "driver_id").agg(
-        F.coalesce(F.sum("points"), F.lit(0.0)).alias("round_points"),
+    # As a struct, a NULL season is a season of its own in the joins below.
+    per_round = entries.groupBy(F.struct("race_year").alias("season"), "round", "driver_id").agg(
+        F.coalesce(exact_sum("points"), F.lit(0.0)).alias("round_points"),
         conditional_count(F.col("position") == 1).alias("round_wins"))
-    rounds = per_round.select("race_year", F.col("round").alias("at_round")).distinct()
-    debut = per_round.groupBy("race_year", "driver_id").agg(F.min("round").alias("debut"))
-    grid = debut.join(rounds, "race_year").filter(F.col("at_round") >= F.col("debut"))
-    table = (grid.join(per_round.withColumnRenamed("round", "at_round"), ["race_year", "driver_id", "at_round"],
+    rounds = per_round.select("season", F.col("round").alias("at_round")).distinct()
+    debut = per_round.groupBy("season", "driver_id").agg(F.min("round").alias("debut"))
+    grid = debut.join(rounds, "season").filter(F.col("at_round") >= F.col("debut"))
+    table = (grid.join(per_round.withColumnRenamed("round", "at_round"), ["season", "driver_id", "at_round"],
                        "left")
              .withColumn("raced", F.col("round_points").isNotNull()))
-    running = Window.partitionBy("race_year", "driver_id").orderBy("at_round").rowsBetween(
+    running = Window.partitionBy("season", "driver_id").orderBy("at_round").rowsBetween(
         Window.unboundedPreceding, 0)
-    return (table.withColumn("points_to_date", F.sum(F.coalesce("round_points", F.lit(0.0))).over(running))
-            .withColumn("wins_to_date", F.sum(F.coalesce("round_wins", F.lit(0))).over(running).cast("bigint")))
+    return (table.withColumn("points_to_date", F.sum(F.coalesce("round_points", F.lit(0.0)).cast("decimal(20,6)")).over(running).cast("double"))
+            .withColumn("wins_to_date", F.sum(F.coalesce("round_wins", F.lit(0))).over(running).cast("bigint"))
+            .withColumn("race_year", F.col("season.race_year")).drop("season"))
 
 
 def championship_progression(proc: Processed) -> DataFrame:
@@ -268,8 +270,8 @@ def driver_team_stints(proc: Processed) -> DataFrame:
     rows = rows.withColumn("stint_no", F.sum("_change").over(order.rowsBetween(Window.unboundedPreceding, 0))
                            .cast("int"))
     return rows.groupBy("driver_id", "stint_no").agg(
-        F.first("constructor_id").alias("constructor_id"), F.min("race_year").alias("first_year"),
-        F.max("race_year").alias("last_year"), F.count(F.lit(1)).alias("races"))
+        F.first("constructor_id").alias("constructor_id"),
+        F.min(F.struct("race_year", "round", "race_id"))["race_year"].alias("first_year"), F.max("race_year").alias("last_year"), F.count(F.lit(1)).alias("races"))
 
 
 def longest_streaks(proc: Processed) -> DataFrame:
@@ -315,12 +317,14 @@ rounds AS (SELECT DISTINCT race_year, round FROM e),
 state AS (SELECT r.race_year, r.round, d.driver_id,
                  coalesce(sum(e2.points), 0.0) AS points_to_date,
                  count(*) FILTER (WHERE e2.position = 1) AS wins_to_date
-          FROM rounds r JOIN (SELECT DISTINCT race_year, driver_id FROM e) d ON r.race_year = d.race_year
-          JOIN e e2 ON e2.race_year = r.race_year AND e2.driver_id = d.driver_id AND e2.round <= r.round
+          FROM rounds r JOIN (SELECT DISTINCT race_year, driver_id FROM e) d
+            ON r.race_year IS NOT DISTINCT FROM d.race_year
+          JOIN e e2 ON e2.race_year IS NOT DISTINCT FROM r.race_year AND e2.driver_id = d.driver_id AND e2.round <= r.round
           GROUP BY ALL),
 ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY race_year, round ORDER BY points_to_date DESC,
                                        wins_to_date DESC) AS INTEGER) AS standing FROM state)
-SELECT * FROM ranked WHERE (race_year, round, driver_id) IN (SELECT race_year, round, driver_id FROM e)"""
+SELECT * FROM ranked WHERE EXISTS (SELECT 1 FROM e WHERE e.race_year IS NOT DISTINCT FROM ranked.race_year
+  AND e.round = ranked.round AND e.driver_id = ranked.driver_id)"""
 
 DRIVER_CAREER_SUMMARY_SQL = f"WITH {PROCESSED_LAYER_SQL} " + """SELECT driver_id, min(race_year) AS first_year,
   max(race_year) AS last_year, count(DISTINCT race_year) AS seasons, count(*) AS starts,
@@ -398,7 +402,8 @@ DRIVER_TEAM_STINTS_SQL = f"WITH {PROCESSED_LAYER_SQL}, " + f"""e AS (SELECT *, C
   FROM entries WHERE constructor_id IS NOT NULL),
 s AS (SELECT *, CAST(sum(chg) OVER (PARTITION BY driver_id {_ORDERED} ROWS UNBOUNDED PRECEDING) AS INTEGER)
   AS stint_no FROM e)
-SELECT driver_id, stint_no, any_value(constructor_id) AS constructor_id, min(race_year) AS first_year,
+SELECT driver_id, stint_no, any_value(constructor_id) AS constructor_id,
+  first(race_year ORDER BY race_year NULLS FIRST) AS first_year,
   max(race_year) AS last_year, count(*) AS races FROM s GROUP BY ALL"""
 
 LONGEST_STREAKS_SQL = f"WITH {PROCESSED_LAYER_SQL}, " + f"""e AS (SELECT driver_id,

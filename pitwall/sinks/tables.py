@@ -2,6 +2,7 @@
 
 * :func:`overwrite_table` - full load, replacing the table;
 * :func:`create_partitioned_table` - first load of a partitioned table;
+* :func:`replace_partitions` - replace the listed partitions, emptying those without rows;
 * :func:`overwrite_partitions` - replace only the partitions present in the
   frame (dynamic partition overwrite, set as a session setting because the
   per-write option is ignored by ``insertInto``);
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,11 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 
 def overwrite_table(df: DataFrame, table: str) -> None:
-    """Full load: replace the table's contents."""
+    """Full load: replace the table's contents (an existing table keeps its schema)."""
     with session_conf(df.sparkSession):
+        if table_exists(df.sparkSession, table):
+            cast_to_table(df, table).write.mode("overwrite").insertInto(table)
+            return
         df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
@@ -49,9 +54,48 @@ def create_partitioned_table(df: DataFrame, table: str, partition_by: Sequence[s
 
 
 def write_declared_schema(spark: SparkSession, table: str, ddl: str, partition_by: Sequence[str] = ()) -> None:
-    """Create an empty typed table if absent; later writes are cast to its types."""
+    """Create an empty typed table if absent; later writes are cast to its types.
+
+    If the table's folder already holds files of an earlier process, the table
+    is registered over them with all their partitions.
+    """
     part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet{part}")
+    create = f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet{part}"
+    try:
+        spark.sql(create)
+    except SparkRuntimeException as exc:
+        if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        database, name = table.split(".")
+        spark.sql(f"{create} LOCATION '{spark.catalog.getDatabase(database).locationUri}/{name}'")
+        if partition_by:
+            spark.catalog.recoverPartitions(table)
+
+
+def empty_table(spark: SparkSession, table: str) -> None:
+    """Overwrite the whole table with no rows, every partition included."""
+    none = spark.createDataFrame([], spark.table(table).schema)
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        none.write.mode("overwrite").insertInto(table)
+
+
+def empty_partitions(spark: SparkSession, table: str, column: str, values: Sequence) -> None:
+    """Overwrite the listed partitions of a table partitioned by ``column`` with no rows."""
+    rest = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != column)
+    for v in values:
+        literal = "NULL" if v is None else f"'{v}'" if isinstance(v, str) else str(v)
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION ({column} = {literal}) SELECT {rest} WHERE false")
+
+
+def replace_partitions(df: DataFrame, table: str, column: str, values: Sequence) -> None:
+    """Make ``df`` the whole contents of the listed partitions; those it has no rows for end empty."""
+    df = df.persist()
+    try:
+        present = {r[0] for r in df.select(column).distinct().collect()}
+        overwrite_partitions(df, table, [column])
+        empty_partitions(df.sparkSession, table, column, [v for v in values if v not in present])
+    finally:
+        df.unpersist()
 
 
 def cast_to_table(df: DataFrame, table: str) -> DataFrame:
@@ -76,7 +120,7 @@ def _touched(df: DataFrame, partition_by: Sequence[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*partition_by).distinct().collect()]
 
 
-def _in_partitions(partition_by: Sequence[str], values: list[tuple]) -> Column:
+def in_partitions(partition_by: Sequence[str], values: list[tuple]) -> Column:
     """Rows of the listed partitions; a NULL partition value matches the NULL partition."""
     if len(partition_by) == 1:
         col = F.col(partition_by[0])
@@ -123,7 +167,7 @@ def upsert_rows(df: DataFrame, table: str, keys: Sequence[str], partition_by: Se
     touched = _touched(df, partition_by)
     if not touched:
         return
-    target = spark.table(table).filter(_in_partitions(partition_by, touched))
+    target = spark.table(table).filter(in_partitions(partition_by, touched))
     src = cast_to_table(df, table)
     source_keys = src.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
     kept = target.join(source_keys, _and([F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]), "left_anti")
@@ -149,7 +193,7 @@ def upsert_columns(df: DataFrame, table: str, keys: Sequence[str], update_cols:
     if not touched:
         return
     cols = spark.table(table).columns
-    target = spark.table(table).filter(_in_partitions(partition_by, touched)).withColumn("_in_t", F.lit(True))
+    target = spark.table(table).filter(in_partitions(partition_by, touched)).withColumn("_in_t", F.lit(True))
     source = df.select(*[F.col(c).alias(f"_s_{c}") for c in df.columns]).withColumn("_in_s", F.lit(True))
     joined = target.join(source, _and([F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]), "full_outer")
     matched = F.col("_in_t").isNotNull() & F.col("_in_s").isNotNull()

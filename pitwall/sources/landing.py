@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall.functions.columns import stamp_batch
 from pitwall.sources import files
-from pitwall.sources.schemas import FEEDS, Feed
+from pitwall.sources.schemas import FACTS, FEEDS, Feed
 
 # Another spelling of the constructor reference field seen in landing files.
 CONSTRUCTOR_REF_ALIASES = {"constructorRef": ["constructorREF"]}
@@ -89,5 +89,9 @@ class Landing:
         names = sorted(s.getPath().getName() for s in fs.listStatus(listing) if s.isDirectory())
         return [n for n in names if self.as_of is None or n <= self.as_of]
 
+    def fact_batches(self) -> list[str]:
+        """Every date on which any fact feed landed, in load order."""
+        return sorted({d for name in FACTS for d in self.batches(name)})
+
     def first_batch(self, name: str) -> str:
         return self.batches(name)[0]

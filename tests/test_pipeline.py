@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import lakehouse as lhm
 from pitwall.plans import presentation as pres
 from pitwall.plans.processed import Processed
+from pitwall.sinks.tables import empty_partitions
 from pitwall.sources.landing import Landing
 from pitwall.sources.schemas import FEEDS
 from tests.conftest import assert_matches_sql, rows_of
@@ -75,29 +76,50 @@ def expected_tables(landing):
     return want
 
 
-def test_stopped_and_torn_backfill_resumes_to_the_same_tables(spark, small, tmp_path):
+def test_torn_backfill_resumes_from_another_catalog_to_the_same_tables(spark, small, tmp_path):
     lh = lhm.Lakehouse(spark, str(tmp_path / "lake"), name="t_resume")
-    with pytest.raises(lhm.Interrupted):
-        lhm.backfill(lh, small, stop_after=8)
-    pending = small.batches("results")[1]
-    lhm.load_fact(lh, small, "results", pending)        # written but never recorded
-    with pytest.raises(lhm.Interrupted):
-        lhm.backfill(lh, small, stop_after=10)
-    lhm.resume_backfill(lh, small)
+    lhm.run_waves(lh, lhm.backfill_waves(lh, small)[:2])
+    pending = small.fact_batches()[1]
+    lh.log("started", [("ingest:results", pending)])
+    lhm.load_fact(lh, small, "results", pending)        # written but never completed,
+    lost = spark.table(lh.table("results")).agg(F.min(lhm.BUCKET)).first()[0]
+    empty_partitions(spark, lh.table("results"), lhm.BUCKET, [lost])    # and a partition is missing
+    reopened = lhm.Lakehouse(spark, str(tmp_path / "lake"), name="t_reopened")
+    assert len(reopened.steps("completed")) == 8
+    lhm.resume_backfill(reopened, small)
     for name, want in expected_tables(small).items():
-        assert contents(lh.read(name)) == contents(want), name
+        assert contents(reopened.read(name)) == contents(want), name
 
 
 def test_rebuild_gives_first_load_counts(spark, small, tmp_path):
     lh = lhm.Lakehouse(spark, str(tmp_path / "lake"), name="t_rebuild")
-    with pytest.raises(lhm.Interrupted):
-        lhm.backfill(lh, small, stop_after=5)
+    lhm.run_waves(lh, lhm.backfill_waves(lh, small)[:2])
     counts = {(r.layer, r.table_name): r.row_count for r in lhm.rebuild_layers(lh, small).collect()}
     want = {n: df.count() for n, df in expected_tables(small).items()}
     assert {t: c for (_, t), c in counts.items() if t in want} == want
     assert len(counts) == 12
 
 
+def test_batches_run_one_by_one_equal_a_full_recompute(spark, landing, tmp_path):
+    lh = lhm.Lakehouse(spark, str(tmp_path / "lake"), name="t_single")
+    for batch in landing.fact_batches():
+        lhm.run_batch(lh, landing, batch)
+    for name, want in expected_tables(landing).items():
+        assert contents(lh.read(name)) == contents(want), name
+
+
+def test_a_date_that_only_one_feed_has_is_loaded(spark, small, tmp_path):
+    root = tmp_path / "landing"
+    for name in FEEDS:
+        rows = small.feed(name)
+        if name == "results":
+            rows = rows.filter(F.col("file_date") != small.fact_batches()[-1])
+        rows.write.parquet(f"{root}/{name}.parquet")
+    lh = lhm.Lakehouse(spark, str(tmp_path / "lake"), name="t_dates")
+    lhm.backfill_ingest(lh, Landing(spark, str(root)))
+    assert contents(lh.read("lap_times")) == contents(Processed(small).fact("lap_times"))
+
+
 def test_run_batch_reports_and_is_idempotent(spark, small, tmp_path):
     landing = small
     lh = lhm.Lakehouse(spark, str(tmp_path / "lake"), name="t_batch")
