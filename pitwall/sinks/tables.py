@@ -80,10 +80,16 @@ def empty_table(spark: SparkSession, table: str) -> None:
 
 
 def empty_partitions(spark: SparkSession, table: str, column: str, values: Sequence) -> None:
-    """Overwrite the listed partitions of a table partitioned by ``column`` with no rows."""
+    """Overwrite the listed partitions of a table partitioned by ``column`` with no rows.
+
+    An insert cannot name the NULL partition, so that one is dropped from the table.
+    """
     rest = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != column)
     for v in values:
-        literal = "NULL" if v is None else f"'{v}'" if isinstance(v, str) else str(v)
+        if v is None:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = NULL)")
+            continue
+        literal = f"'{v}'" if isinstance(v, str) else str(v)
         spark.sql(f"INSERT OVERWRITE {table} PARTITION ({column} = {literal}) SELECT {rest} WHERE false")
 
 

@@ -7,8 +7,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.sinks.tables import (DuplicateKeyError, overwrite_partitions, upsert_columns, upsert_rows,
-                                  write_declared_schema)
+from pitwall.sinks.tables import (DuplicateKeyError, overwrite_partitions, replace_partitions, upsert_columns,
+                                  upsert_rows, write_declared_schema)
 
 
 @pytest.fixture()
@@ -26,6 +26,13 @@ def test_overwrite_partitions_leaves_other_partitions(spark, db):
     assert sorted(tuple(r) for r in spark.table(t).collect()) == [(2, "b"), (3, "a")]
 
 
+def test_replace_partitions_empties_those_without_rows(spark, db):
+    t = f"{db}.r"
+    overwrite_partitions(spark.createDataFrame([(1, 1), (2, 2), (3, None), (4, 4)], "k int, part int"), t, ["part"])
+    replace_partitions(spark.createDataFrame([(5, 1)], "k int, part int"), t, "part", [1, 2, None])
+    assert sorted(tuple(r) for r in spark.table(t).collect()) == [(4, 4), (5, 1)]
+
+
 def test_upsert_rows_replay_is_idempotent_with_null_key(spark, db):
     t = f"{db}.u"
     batch = spark.createDataFrame([(1, None, 10.0, 0), (2, 5, 20.0, 1)], "a int, b int, v double, part int")
