@@ -1,9 +1,10 @@
 """Licence notices, found through a positional index of each template's rare words.
 
-Every template is indexed by its rarest words and their places in it.  A file looks up the
-rare words it holds; postings that agree on where the template would start vote for that
-start, and a template is found where enough of its rare words line up and its key phrase
-stands at the right place.  Plain phrases are found word by word beside the templates.
+Each licence has templates for the passages that mark its full text and its usual file headers.
+Every template is indexed by its rarest words and their places in it.  The rarest word of its
+key phrase shows where in a file the template would start; it is found where the key phrase
+stands at the right place and enough of its rare words line up.  Plain phrases are found word
+by word beside the templates.
 
 Only built-in functions run, so the scan stays in the JVM.
 """
@@ -19,18 +20,49 @@ WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 # Phrases that name a licence wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# label: (template, key phrase that must stand in it)
-TEMPLATES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided that "
+# (label, template, key phrase that must stand in it)
+PUBLISHED = "as published by the free software foundation"
+TEMPLATES = [
+    ("agpl-3.0", "gnu affero general public license version 3 19 november 2007", "gnu affero general public license version 3"),
+    ("agpl-3.0", f"under the terms of the gnu affero general public license {PUBLISHED} either version 3 of the license",
+     f"affero general public license {PUBLISHED} either version 3"),
+    ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
+    ("apache-2.0", "apache license version 2 0 january 2004", "apache license version 2 0"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
             "the following conditions are met", "redistribution and use in source"),
-    "cc-by-4.0": ("this work is licensed under a creative commons attribution 4 0 international license",
-                  "creative commons attribution"),
-    "gpl-3.0": ("this work is licensed under the gnu general public license version 3", "gnu general public license"),
-    "mit": ("released under the mit license", "mit license"),
-    "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0",
-                "mozilla public license"),
-}
+    ("bsd", "use of this source code is governed by a bsd style license", "bsd style license"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+                "and accompanying documentation covered by this license", "person or organization obtaining a copy"),
+    ("bsl-1.0", "distributed under the boost software license version 1 0", "boost software license"),
+    ("cc-by-4.0", "this work is licensed under a creative commons attribution 4 0 international license",
+     "creative commons attribution"),
+    ("cc-by-4.0", "creative commons attribution 4 0 international public license", "creative commons attribution 4 0 international"),
+    ("epl-1.0", "eclipse public license v 1 0", "eclipse public license v 1 0"),
+    ("epl-1.0", "under the terms of the eclipse public license v1 0", "eclipse public license v1 0"),
+    ("epl-2.0", "eclipse public license v 2 0", "eclipse public license v 2 0"),
+    ("epl-2.0", "under the terms of the eclipse public license 2 0", "eclipse public license 2 0"),
+    ("gpl-2.0", "gnu general public license version 2 june 1991", "gnu general public license version 2 june"),
+    ("gpl-2.0", f"under the terms of the gnu general public license {PUBLISHED} either version 2 of the license",
+     f"gnu general public license {PUBLISHED} either version 2"),
+    ("gpl-3.0", "this work is licensed under the gnu general public license version 3", "gnu general public license"),
+    ("gpl-3.0", "gnu general public license version 3 29 june 2007", "gnu general public license version 3"),
+    ("gpl-3.0", f"under the terms of the gnu general public license {PUBLISHED} either version 3 of the license",
+     f"gnu general public license {PUBLISHED} either version 3"),
+    ("isc", "distribute this software for any purpose with or without fee is hereby granted provided that the above "
+            "copyright notice and this permission notice appear in all copies", "for any purpose with or without fee is hereby granted"),
+    ("lgpl-2.1", "gnu lesser general public license version 2 1 february 1999", "gnu lesser general public license version 2 1"),
+    ("lgpl-2.1", f"under the terms of the gnu lesser general public license {PUBLISHED} either version 2 1 of the license",
+     f"lesser general public license {PUBLISHED} either version 2 1"),
+    ("lgpl-3.0", "gnu lesser general public license version 3 29 june 2007", "gnu lesser general public license version 3"),
+    ("lgpl-3.0", f"under the terms of the gnu lesser general public license {PUBLISHED} either version 3 of the license",
+     f"lesser general public license {PUBLISHED} either version 3"),
+    ("mit", "released under the mit license", "mit license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files the software to deal in the software without restriction",
+     "to any person obtaining a copy of this software and associated documentation files"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-2.0", "mozilla public license version 2 0", "mozilla public license version 2 0"),
+]
 RARE_WORDS = 4        # of each template, by inverse document frequency over the templates and the corpus
 MIN_SHARE = 0.75      # of a template's rare words that must line up
 
@@ -42,27 +74,26 @@ def with_words(docs: DataFrame) -> DataFrame:
 
 
 def rare_words(files: DataFrame) -> dict[str, list[str]]:
-    """The rarest words of each template and plain phrase, by the number of files that hold them.
+    """The words of each template, key phrase and plain phrase, the one that fewest files hold first.
 
     Only counts for the templates' own vocabulary, a fixed list, reach the driver.
     """
-    texts = {label: template for label, (template, _) in TEMPLATES.items()} | {p: p for p in PHRASES}
-    vocabulary = sorted({word for text in texts.values() for word in text.split()})
+    texts = {text for _, *both in TEMPLATES for text in both} | set(PHRASES)
+    vocabulary = sorted({word for text in texts for word in text.split()})
     held = files.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("word"))
     count = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}
-    return {label: sorted(set(text.split()), key=lambda w: (count.get(w, 0), w))[:1 if label in PHRASES else RARE_WORDS]
-            for label, text in texts.items()}
+    return {text: sorted(set(text.split()), key=lambda w: (count.get(w, 0), w)) for text in texts}
 
 
 def _stands_at(start, phrase: list[str]):
     return F.slice("words", start + 1, len(phrase)) == F.array(*map(F.lit, phrase))
 
 
-def _starts(postings: list[tuple[str, int]]):
-    """Where a template would start, by every rare word of the file and its places in the template."""
+def _starts(word: str, phrase: list[str]):
+    """Where a phrase would start, by every place of one of its words in the file."""
     return F.array_distinct(F.flatten(F.array(*[
         F.transform(F.filter("places", lambda p: p["word"] == word), lambda p: p["at"] - offset)
-        for word, offset in postings])))
+        for offset, own in enumerate(phrase) if own == word])))
 
 
 def licence_scan(docs: DataFrame) -> DataFrame:
@@ -73,7 +104,7 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     """
     files = with_words(docs)
     rare = rare_words(files)
-    looked_up = F.array(*map(F.lit, sorted({word for words in rare.values() for word in words})))
+    looked_up = F.array(*map(F.lit, sorted({rare[p][0] for p in [*PHRASES, *(key for *_, key in TEMPLATES)]})))
     places = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains(looked_up, w),
                                                                F.struct(w.alias("word"), i.alias("at")))),
                       lambda p: p.isNotNull())
@@ -83,19 +114,17 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     phrases, shares = [], []
     for phrase in PHRASES:
         words = phrase.split()
-        postings = [(word, at) for at, word in enumerate(words) if word in rare[phrase]]
-        phrases.append(F.filter(_starts(postings), lambda s: (s >= 0) & _stands_at(s, words)))
-    for label, (template, key) in TEMPLATES.items():
-        words, key = template.split(), key.split()
-        postings = [(word, at) for at, word in enumerate(words) if word in rare[label]]
+        phrases.append(F.filter(_starts(rare[phrase][0], words), lambda s: (s >= 0) & _stands_at(s, words)))
+    for _, template, phrase in TEMPLATES:
+        words, key = template.split(), phrase.split()
+        postings = [(word, at) for at, word in enumerate(words) if word in rare[template][:RARE_WORDS]]
         key_at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
 
         def share(start):
-            return sum((F.coalesce((F.get("words", start + at) == word).cast("int"), F.lit(0)) for word, at in postings),
+            return sum((F.coalesce((F.get("words", start - key_at + at) == word).cast("int"), F.lit(0)) for word, at in postings),
                        F.lit(0)) / len(postings)
 
-        verified = F.filter(_starts(postings), lambda s: (s + key_at >= 0) & _stands_at(
-            F.greatest(s + key_at, F.lit(0)), key))
+        verified = F.filter(_starts(rare[phrase][0], key), lambda s: (s >= 0) & _stands_at(F.greatest(s, F.lit(0)), key))
         shares.append(F.coalesce(F.array_max(F.transform(verified, share)), F.lit(0.0)))
 
     found = (found.withColumn("phrases", F.when(F.size("places") > 0, F.array(*phrases)))
@@ -103,7 +132,7 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     base = F.array_compact(F.array(*[F.when(F.size(F.get("phrases", F.lit(i))) > 0, F.lit(label))
                                      for i, label in enumerate(PHRASES.values())]))
     own = F.array_compact(F.array(*[F.when(F.get("shares", F.lit(i)) >= MIN_SHARE, F.lit(label))
-                                    for i, label in enumerate(TEMPLATES)]))
+                                    for i, (label, *_) in enumerate(TEMPLATES)]))
     starts = F.coalesce(F.flatten("phrases"), F.array().cast("array<int>"))
     best = F.coalesce(F.array_max("shares"), F.lit(0.0))
     return (found.withColumn("starts", starts).withColumn("base", base).withColumn("own", own)

@@ -27,3 +27,28 @@ def test_phrases_match_a_plain_search_and_templates_are_labelled(spark):
         assert labels <= set(got[i].labels.split(",")) | {""} and 0 <= got[i].score <= 1
     assert [got[i].labels for i in (2, 3, 4, 8, 10)] == ["gpl,gpl-3.0", "mit", "", "apache-2.0", ""]
     assert licences.licence_scan(docs.limit(0)).count() == 0
+
+
+def test_standard_licence_texts_and_headers_are_labelled(spark):
+    texts = {
+        "mit": """MIT License
+
+            Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+            documentation files (the "Software"), to deal in the Software without restriction, including without limitation""",
+        "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+            hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        "bsl-1.0": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+            software and accompanying documentation covered by this license (the "Software") to use, reproduce, display""",
+        "apache-2.0": "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/",
+        "epl-2.0": "Eclipse Public License - v 2.0\n THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS",
+        "gpl,gpl-2.0": """you can redistribute it and/or modify it under the terms of the GNU General Public License
+            as published by the Free Software Foundation; either version 2 of the License, or any later version.""",
+        "gpl,gpl-3.0": "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007",
+        "gpl,lgpl-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999",
+        "agpl-3.0,gpl": """under the terms of the GNU Affero General Public License as published by the Free Software
+            Foundation, either version 3 of the License, or (at your option) any later version.""",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = {r.doc_id: r for r in licences.licence_scan(docs).collect()}
+    assert [got[i].labels for i in range(len(texts))] == list(texts)
+    assert all(r.score >= licences.MIN_SHARE for r in got.values())
