@@ -51,22 +51,27 @@ def calculated_race_results(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pres.calculated_race_results(processed(spark, landing_dir))
 
 
+def season_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Scored finishes and their summed score per season, driver and team."""
+    return reports.season_scores(calculated_race_results(spark, landing_dir))
+
+
 # --- leaderboards -------------------------------------------------------------
 
 def dominant_drivers_2011_2020(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.dominant_drivers(calculated_race_results(spark, landing_dir), 2011, 2020)
+    return reports.dominant_drivers(season_scores(spark, landing_dir), 2011, 2020)
 
 
 def dominant_drivers_2001_2010(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.dominant_drivers(calculated_race_results(spark, landing_dir), 2001, 2010)
+    return reports.dominant_drivers(season_scores(spark, landing_dir), 2001, 2010)
 
 
 def dominant_teams_2000_2020(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.dominant_teams(calculated_race_results(spark, landing_dir), 2000, 2020)
+    return reports.dominant_teams(season_scores(spark, landing_dir), 2000, 2020)
 
 
 def dominant_teams_2011_2020(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.dominant_teams(calculated_race_results(spark, landing_dir), 2011, 2020)
+    return reports.dominant_teams(season_scores(spark, landing_dir), 2011, 2020)
 
 
 def team_points_per_win(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -74,19 +79,19 @@ def team_points_per_win(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def all_time_driver_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.all_time_driver_ranking(calculated_race_results(spark, landing_dir))
+    return reports.all_time_driver_ranking(season_scores(spark, landing_dir))
 
 
 def all_time_team_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.all_time_team_ranking(calculated_race_results(spark, landing_dir))
+    return reports.all_time_team_ranking(season_scores(spark, landing_dir))
 
 
 def top_driver_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.top_driver_trend(calculated_race_results(spark, landing_dir))
+    return reports.top_driver_trend(season_scores(spark, landing_dir))
 
 
 def top_team_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return reports.top_team_trend(calculated_race_results(spark, landing_dir))
+    return reports.top_team_trend(season_scores(spark, landing_dir))
 
 
 # --- season and career summaries ---------------------------------------------
@@ -214,6 +219,41 @@ def run_batch(spark: SparkSession, landing_dir: str, file_date: str = "2021-04-1
     return lhm.run_batch(lakehouse(spark, warehouse), Landing(spark, landing_dir), file_date)
 
 
+def withdraw_batch(spark: SparkSession, landing_dir: str, file_date: str = "2021-03-28",
+                   warehouse: str | None = None) -> DataFrame:
+    """Take one batch back out of the stored layers; the standings this changes."""
+    from pitwall.plans import lakehouse as lhm, upkeep
+    lh, landing = lakehouse(spark, warehouse), Landing(spark, landing_dir)
+    lhm.backfill(lh, landing)
+    return upkeep.withdraw_batch(lh, landing, file_date)
+
+
+def refresh_dimensions(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Reload the dimensions from their newest snapshots; the race results this adds, removes or changes."""
+    from pitwall.plans import lakehouse as lhm, upkeep
+    lh, landing = lakehouse(spark, warehouse), Landing(spark, landing_dir)
+    lhm.backfill(lh, landing)
+    return upkeep.refresh_dimensions(lh, landing)
+
+
+def stored_report_refresh(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Run the leaderboards over the stored tables after each batch; rows, best value and seconds of each."""
+    from pitwall.plans import upkeep
+    return upkeep.refresh_reports(lakehouse(spark, warehouse), Landing(spark, landing_dir))
+
+
+def stored_layer_reattach(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Register a warehouse's tables in a catalog that knows none of them; rows per (layer, table).
+
+    Without a ``warehouse`` a new one is filled first.
+    """
+    from pitwall.plans import lakehouse as lhm
+    if warehouse is None:
+        warehouse = new_warehouse(spark)
+        lhm.backfill(lakehouse(spark, warehouse), Landing(spark, landing_dir))
+    return lhm.layer_counts(lhm.Lakehouse(spark, warehouse, name=f"reattached_{uuid.uuid4().hex[:8]}"))
+
+
 # --- audits and history ---------------------------------------------------------
 
 def quarantine_report(spark: SparkSession, landing_dir: str) -> DataFrame:

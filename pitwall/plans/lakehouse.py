@@ -3,16 +3,19 @@
 Layout under ``root``::
 
     processed/      circuits races constructors drivers   (full snapshot loads)
-                    results pit_stops lap_times qualifying (keyed upserts,
-                                                            partitioned by race_bucket)
+                    results pit_stops lap_times qualifying (row versions by batch and race_bucket;
+                                                            readers see each key's latest)
+                    touched_races (races that each batch of results touched)
                     quarantine (rejected rows, partitioned by feed and file_date)
                     load_steps (started and completed steps, for restarts)
     presentation/   race_results driver_standings constructor_standings
                     calculated_race_results (all partitioned by race_year)
+                    season_scores (the last one's sums per season, driver and team, for reports)
 
 Every job is a *step* (table, batch).  ``load_steps`` records when a step starts
-and completes; a restarted backfill skips completed steps.  A table whose step
-started but never completed is emptied and all its batches are loaded again.
+and completes; a restarted backfill skips completed steps.  A fact load that
+started but never completed is repeated, which replaces its own rows only.  Any
+other table with such a step is emptied and all its batches are loaded again.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +33,11 @@ from pitwall.functions.columns import stamp_ingestion
 from pitwall.operators import validate
 from pitwall.plans import presentation as pres
 from pitwall.plans.processed import conform
+from pitwall.plans.reports import season_scores
 from pitwall.session import session_conf
 from pitwall.sinks.tables import (empty_table, in_partitions, overwrite_partitions, overwrite_table,
-                                  replace_partitions, upsert_columns, upsert_rows, write_declared_schema)
+                                  replace_partitions, upsert_columns, write_declared_schema)
+from pitwall.sinks.versions import VersionedTable
 from pitwall.sources.landing import Landing, with_file_date
 from pitwall.sources.schemas import DIMENSIONS, FACTS, FEEDS
 
@@ -54,21 +59,22 @@ class Lakehouse:
     """Processed and presentation databases stored under ``root``.
 
     Opening a folder that an earlier process filled registers its tables again.
-    Processed facts are partitioned by ranges of ``races_per_bucket`` race ids:
-    an upsert rewrites only the ranges its batch touches, and the number of
-    ranges grows with the calendar.
+    Within a batch, processed facts are partitioned by ranges of
+    ``races_per_bucket`` race ids, so work on some races reads their ranges only.
     """
 
     spark: SparkSession
     root: str
     name: str | None = None
     races_per_bucket: int = 200
+    merged: dict[str, str] = field(default_factory=dict, init=False)    # fact -> batch up to which versions are merged
 
     def __post_init__(self) -> None:
         suffix = self.name or hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.processed_db = f"processed_{suffix}"
         self.presentation_db = f"presentation_{suffix}"
         self.create_layers()
+        self.merged = {step.split(":")[1]: d for step, d in sorted(self.steps("completed")) if step.startswith("merge:")}
 
     # -- layout ---------------------------------------------------------------
     def create_layers(self) -> None:
@@ -78,31 +84,44 @@ class Lakehouse:
 
         declare = lambda name, ddl, parts=(): write_declared_schema(self.spark, self.table(name), ddl, parts)
         declare("load_steps", "step STRING, file_date STRING, event STRING, logged_at TIMESTAMP")
+        declare("touched_races", "race_id BIGINT, file_date STRING", ["file_date"])
         declare("quarantine", "reason STRING, record STRING, feed STRING, file_date STRING", ["feed", "file_date"])
         for name, feed in FEEDS.items():
             rows = stamp_ingestion(conform(self.spark.createDataFrame([], with_file_date(feed.schema)), feed))
             if name in FACTS:
-                declare(name, _ddl(rows.withColumn(BUCKET, self.bucket(F.col("race_id")))), [BUCKET])
+                declare(name, _ddl(rows.withColumn(BUCKET, self.bucket(F.col("race_id")))), ["file_date", BUCKET])
             else:
                 declare(name, _ddl(rows))
         declare("race_results", _ddl(pres.widen_results(self.read("results"), self)), ["race_year"])
         declare("driver_standings", _ddl(pres.driver_standings(self.read("race_results"))), ["race_year"])
         declare("constructor_standings", _ddl(pres.constructor_standings(self.read("race_results"))), ["race_year"])
         declare("calculated_race_results", CALCULATED_DDL, ["race_year"])
+        declare("season_scores", _ddl(season_scores(self.read("calculated_race_results"))), ["race_year"])
 
     def clear_layers(self) -> None:
         """Empty every derived table and the step log; landing data is never touched."""
-        for name in ("load_steps", "quarantine", *FEEDS, *PRESENTATION):
+        for name in ("load_steps", "touched_races", "quarantine", *FEEDS, *PRESENTATION, "season_scores"):
             empty_table(self.spark, self.table(name))
+        self.merged = {}
 
     def table(self, name: str) -> str:
-        db = self.presentation_db if name in PRESENTATION else self.processed_db
+        db = self.presentation_db if name in (*PRESENTATION, "season_scores") else self.processed_db
         return f"{db}.{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """A stored table with its documented columns (storage-only columns dropped)."""
-        self.spark.catalog.refreshTable(self.table(name))   # pick up files a rewrite just replaced
-        df = self.spark.table(self.table(name))
+    def versions(self, name: str) -> VersionedTable:
+        """The row versions of a processed fact table."""
+        return VersionedTable(self.spark, self.table(name), FEEDS[name].merge_keys, BUCKET)
+
+    def read(self, name: str, ranges: set[int] | None = None) -> DataFrame:
+        """A stored table with its documented columns (storage-only columns dropped).
+
+        Of a fact table, ``ranges`` reads only some race ranges.
+        """
+        if name in FACTS:
+            df = self.versions(name).current(ranges, self.merged.get(name))
+        else:
+            self.spark.catalog.refreshTable(self.table(name))   # pick up files a rewrite just replaced
+            df = self.spark.table(self.table(name))
         if name in FEEDS:
             return df.select(*FEEDS[name].processed_columns, "file_date", "ingestion_date")
         if name == "race_results":
@@ -135,16 +154,18 @@ class Lakehouse:
         return {(r.step, r.file_date) for r in latest.filter(F.col("event") == event).collect()}
 
     def repair(self) -> None:
-        """Empty every table with an unfinished step and forget its steps, so all its batches load again.
+        """Make every table with an unfinished step ready for loading what it lacks.
 
-        An overwrite that stopped part-way may have lost rows of earlier batches,
-        so repeating its own batch alone would not bring them back.
+        A fact load writes only its own batch, so it is simply due again.  An overwrite
+        of another table that stopped part-way may have lost rows of earlier batches:
+        that table is emptied and its steps are forgotten, so all its batches load again.
         """
-        unfinished = self.steps("started")
-        torn = {step for step, _ in unfinished}
+        unfinished = {step for step in self.steps("started") if step[0].startswith(("ingest:", "present:"))}
+        repeated = {step for step in unfinished if step[0].split(":")[1] in FACTS}
+        torn = {step for step, _ in unfinished - repeated}
         for step in torn:
             empty_table(self.spark, self.table(step.split(":")[1]))
-        self.log("forgotten", sorted(s for s in unfinished | self.steps("completed") if s[0] in torn))
+        self.log("forgotten", sorted(repeated | {s for s in unfinished | self.steps("completed") if s[0] in torn}))
 
 
 # -- processed layer loads ------------------------------------------------------
@@ -172,51 +193,72 @@ def _quarantine(lh: Lakehouse, raw: DataFrame, name: str, write: bool) -> DataFr
 
 def load_fact(lh: Lakehouse, landing: Landing, name: str, file_date: str,
               keep_quarantine: bool = True) -> DataFrame:
-    """Validate one batch of a fact feed and upsert it by the table key; returns rejected rows."""
+    """Validate one batch of a fact feed and store it as that batch's row versions; returns rejected rows."""
     feed = FEEDS[name]
     raw = landing.feed(name, file_date)
     rows = stamp_ingestion(conform(validate.fact_rows(raw, feed), feed))
     rows = rows.withColumn(BUCKET, lh.bucket(F.col("race_id"))).persist()
     try:
-        # Validation leaves one row per key, so the duplicate check is skipped.
-        upsert_rows(rows, lh.table(name), feed.merge_keys, [BUCKET], verify_unique=False)
+        lh.versions(name).put(rows, file_date)      # validation leaves one row per key
+        if name == "results":
+            record_touched_races(lh, rows.select("race_id").distinct(), file_date)
     finally:
         rows.unpersist()
+    if file_date <= lh.merged.get(name, ""):
+        # An old batch came back with versions that later ones may have replaced.
+        lh.log("forgotten", [(f"merge:{name}", lh.merged.pop(name))])
     return _quarantine(lh, raw, name, keep_quarantine)
 
 
 # -- presentation layer ------------------------------------------------------------
 
-def touched_races(lh: Lakehouse, file_date: str) -> DataFrame:
-    """(race_id, race_year) of the races that hold a result last written by this batch."""
-    batch = lh.read("results").filter(F.col("file_date") == file_date).select("race_id")
-    return lh.read("races").select("race_id", "race_year").join(batch, "race_id", "left_semi")
+def record_touched_races(lh: Lakehouse, races: DataFrame, file_date: str) -> None:
+    """Note which races a batch of results touched; races noted before stay, also if the batch no longer has them."""
+    lh.spark.catalog.refreshTable(lh.table("touched_races"))
+    known = lh.spark.table(lh.table("touched_races")).filter(F.col("file_date") == file_date)
+    (races.join(known, "race_id", "left_anti").select("race_id", F.lit(file_date).alias("file_date"))
+     .write.mode("append").insertInto(lh.table("touched_races")))
+
+
+@dataclass
+class Touched:
+    """What one batch of results touched: its races (race_id, race_year), their seasons and stored ranges."""
+
+    races: DataFrame
+    seasons: list[int | None]
+    ranges: set[int]
+
 
+def touched(lh: Lakehouse, file_date: str) -> Touched:
+    """Read from the record of touched races: one value per season and range reaches the driver."""
+    lh.spark.catalog.refreshTable(lh.table("touched_races"))
+    noted = lh.spark.table(lh.table("touched_races")).filter(F.col("file_date") == file_date).select("race_id")
+    return touched_by(lh, noted)
 
-def touched_seasons(lh: Lakehouse, file_date: str) -> list[int | None]:
-    """The seasons of the races a batch touched: one value per season."""
-    return [r.race_year for r in touched_races(lh, file_date).select("race_year").distinct().collect()]
 
+def touched_by(lh: Lakehouse, race_ids: DataFrame) -> Touched:
+    races = lh.read("races").select("race_id", "race_year").join(race_ids, "race_id", "left_semi")
+    places = races.select("race_year", lh.bucket(F.col("race_id")).alias(BUCKET)).distinct().collect()
+    return Touched(races, list({p.race_year for p in places}), {p[BUCKET] for p in places})
 
-def present_race_results(lh: Lakehouse, file_date: str) -> None:
-    """Widen all current results of the races a batch touched and replace those races.
+
+def replace_race_results(lh: Lakehouse, change: Touched) -> None:
+    """Widen all current results of the touched races and replace those races.
 
     Replacing whole races removes a row whose result was sent again for another
-    driver or with an unknown link.
+    driver or with an unknown link, or was withdrawn.
     """
-    seasons = touched_seasons(lh, file_date)
-    if not seasons:
+    if not change.seasons:
         return
-    races = touched_races(lh, file_date).select("race_id")
-    rows = pres.widen_results(lh.read("results").join(races, "race_id", "left_semi"), lh)
-    others = lh.read("race_results").filter(in_partitions(["race_year"], [(y,) for y in seasons])).join(
+    races = change.races.select("race_id")
+    rows = pres.widen_results(lh.read("results", change.ranges).join(races, "race_id", "left_semi"), lh)
+    others = lh.read("race_results").filter(in_partitions(["race_year"], [(y,) for y in change.seasons])).join(
         races, "race_id", "left_anti")
-    replace_partitions(others.unionByName(rows), lh.table("race_results"), "race_year", seasons)
+    replace_partitions(others.unionByName(rows), lh.table("race_results"), "race_year", change.seasons)
 
 
-def present_standings(lh: Lakehouse, file_date: str, which: str) -> None:
-    """Recompute every season the batch touched, from all its rows, and replace those seasons."""
-    seasons = touched_seasons(lh, file_date)
+def replace_standings(lh: Lakehouse, seasons: list[int | None], which: str) -> None:
+    """Recompute the given seasons from all their rows and replace them."""
     if not seasons:
         return
     affected = lh.read("race_results").filter(in_partitions(["race_year"], [(y,) for y in seasons]))
@@ -224,19 +266,33 @@ def present_standings(lh: Lakehouse, file_date: str, which: str) -> None:
     replace_partitions(build(affected), lh.table(which), "race_year", seasons)
 
 
+def replace_season_scores(lh: Lakehouse, seasons: list[int | None]) -> None:
+    """Sum the scored finishes of the given seasons anew, whether rows came, changed or went."""
+    if not seasons:
+        return
+    scored = lh.read("calculated_race_results").filter(in_partitions(["race_year"], [(y,) for y in seasons]))
+    replace_partitions(season_scores(scored), lh.table("season_scores"), "race_year", seasons)
+
+
+def score_rows(lh: Lakehouse, results: DataFrame) -> None:
+    """Score the top-ten finishes among ``results`` and merge them column by column."""
+    scored = pres.scored_rows(results, lh).drop("file_date")
+    rewritten = upsert_columns(scored, lh.table("calculated_race_results"), ["driver_id", "race_id"],
+                               ["position", "points", "calculated_points"], ["race_year"], verify_unique=False)
+    replace_season_scores(lh, [season for season, in rewritten])
+
+
 def present_calculated(lh: Lakehouse, file_date: str) -> None:
-    """Score the batch's top-ten finishes and merge them column by column."""
-    table = lh.table("calculated_race_results")
-    batch = lh.read("results").filter(F.col("file_date") == file_date)
-    scored = pres.scored_rows(batch, lh).drop("file_date")
-    upsert_columns(scored, table, ["driver_id", "race_id"], ["position", "points", "calculated_points"],
-                   ["race_year"], verify_unique=False)
+    """Score the finishes that a batch wrote last."""
+    change = touched(lh, file_date)
+    if change.ranges:
+        score_rows(lh, lh.read("results", change.ranges).filter(F.col("file_date") == file_date))
 
 
 PRESENT_STEPS: dict[str, Callable[[Lakehouse, str], None]] = {
-    "race_results": present_race_results,
-    "driver_standings": lambda lh, d: present_standings(lh, d, "driver_standings"),
-    "constructor_standings": lambda lh, d: present_standings(lh, d, "constructor_standings"),
+    "race_results": lambda lh, d: replace_race_results(lh, touched(lh, d)),
+    "driver_standings": lambda lh, d: replace_standings(lh, touched(lh, d).seasons, "driver_standings"),
+    "constructor_standings": lambda lh, d: replace_standings(lh, touched(lh, d).seasons, "constructor_standings"),
     "calculated_race_results": present_calculated,
 }
 
@@ -269,7 +325,7 @@ def ingest_waves(lh: Lakehouse, landing: Landing, batches: list[str],
 def present_waves(lh: Lakehouse, batches: list[str]) -> list[Wave]:
     waves: list[Wave] = []
     for d in batches:
-        waves.append([("present:race_results", d, lambda d=d: present_race_results(lh, d))])
+        waves.append([("present:race_results", d, lambda f=PRESENT_STEPS["race_results"], d=d: f(lh, d))])
         waves.append([(f"present:{name}", d, lambda f=PRESENT_STEPS[name], d=d: f(lh, d))
                       for name in ("driver_standings", "constructor_standings", "calculated_race_results")])
     return waves
@@ -386,7 +442,7 @@ def run_batch(lh: Lakehouse, landing: Landing, file_date: str) -> DataFrame:
               + present_waves(lh, earlier))
     batch = ingest_waves(lh, landing, [file_date]) + present_waves(lh, [file_date])
     # The batch itself always runs, so a replay re-applies it.
-    lh.log("forgotten", [(step, d) for wave in batch for step, d, _ in wave])
+    lh.log("forgotten", [(step, d) for wave in batch for step, d, _ in wave] + [("withdraw:facts", file_date)])
     run_waves(lh, batch)
     return batch_report(lh, file_date)
 
@@ -398,7 +454,7 @@ def batch_report(lh: Lakehouse, file_date: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
 
     rr = lh.read("race_results")
-    seasons = in_partitions(["race_year"], [(y,) for y in touched_seasons(lh, file_date)])
+    seasons = in_partitions(["race_year"], [(y,) for y in touched(lh, file_date).seasons])
     frames = [count(lh.read(n).filter(F.col("file_date") == file_date), n) for n in FACTS]
     frames.append(count(rr.filter(F.col("file_date") == file_date), "race_results"))
     for name in STANDINGS_KEYS:

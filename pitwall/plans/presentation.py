@@ -87,7 +87,11 @@ def calculated_race_results(proc: Processed, cutoff: int = 10) -> DataFrame:
     come from the first batch in which the pair scored, the score from the
     last; a later version outside the top ten changes nothing.
     """
-    scored = scored_rows(proc.fact_batches("results"), proc, cutoff)
+    return scored_pairs(scored_rows(proc.fact_batches("results"), proc, cutoff))
+
+
+def scored_pairs(scored: DataFrame) -> DataFrame:
+    """The scored rows of several batches folded into one row per (driver_id, race_id)."""
     per_pair = scored.groupBy("driver_id", "race_id").agg(
         F.min(F.struct("file_date", "race_year", "team_name", "driver_name")).alias("first"),
         F.max(F.struct("file_date", "position", "points", "calculated_points")).alias("last"),

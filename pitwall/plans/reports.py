@@ -1,10 +1,10 @@
 """Leaderboards and trends over the presentation tables.
 
+Reports on scored finishes read them summed per season, driver and team
+(:func:`season_scores`), which the stored layer keeps current batch by batch.
 "Stats" are ``total_races`` (scored finishes), ``total_points`` (sum of the
-era-neutral score) and ``avg_points`` (their mean).  Ranks are standard
-competition ranks computed from a histogram of distinct means (see
-:mod:`pitwall.operators.ranking`), so no report funnels all groups through a
-single-partition window.
+era-neutral score) and ``avg_points`` (their mean).  No report funnels all
+groups through a single-partition window (see :mod:`pitwall.operators.ranking`).
 """
 
 from __future__ import annotations
@@ -14,28 +14,35 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import aggregate_ratio
 from pitwall.operators.conform import filter_range, semi_join_subquery
-from pitwall.operators.ranking import competition_rank, group_count_sum_avg
+from pitwall.operators.ranking import competition_rank, group_count_sum_avg, reaggregate
 from pitwall.plans.presentation import PRESENTATION_SQL
 
-STATS = ("total_races", "total_points", "avg_points")
 
 
-def _stats(df: DataFrame, keys: list[str]) -> DataFrame:
-    return group_count_sum_avg(df, keys, "calculated_points", STATS)
+def season_scores(calculated: DataFrame) -> DataFrame:
+    """Scored finishes and their summed score per season, driver name and team name."""
+    return group_count_sum_avg(calculated, ["race_year", "driver_name", "team_name"], "calculated_points",
+                               ("scored_races", "score", "_mean")).drop("_mean").select(
+        "driver_name", "team_name", "scored_races", "score", "race_year")
 
 
-def dominant(calculated: DataFrame, entity: str, lo: int, hi: int, min_races: int) -> DataFrame:
+def _stats(scores: DataFrame, keys: list[str]) -> DataFrame:
+    stats = reaggregate(scores, keys, {"total_races": "scored_races", "total_points": "score"})
+    return stats.withColumn("avg_points", aggregate_ratio("total_points", "total_races"))
+
+
+def dominant(scores: DataFrame, entity: str, lo: int, hi: int, min_races: int) -> DataFrame:
     """Stats per ``entity`` over seasons lo..hi, for entities with at least ``min_races``."""
-    stats = _stats(filter_range(calculated, "race_year", lo, hi), [entity])
+    stats = _stats(filter_range(scores, "race_year", lo, hi), [entity])
     return stats.filter(F.col("total_races") >= min_races).orderBy(F.col("avg_points").desc())
 
 
-def dominant_drivers(calculated: DataFrame, lo: int, hi: int, min_races: int = 50) -> DataFrame:
-    return dominant(calculated, "driver_name", lo, hi, min_races)
+def dominant_drivers(scores: DataFrame, lo: int, hi: int, min_races: int = 50) -> DataFrame:
+    return dominant(scores, "driver_name", lo, hi, min_races)
 
 
-def dominant_teams(calculated: DataFrame, lo: int, hi: int, min_races: int = 100) -> DataFrame:
-    return dominant(calculated, "team_name", lo, hi, min_races)
+def dominant_teams(scores: DataFrame, lo: int, hi: int, min_races: int = 100) -> DataFrame:
+    return dominant(scores, "team_name", lo, hi, min_races)
 
 
 def team_points_per_win(constructor_standings: DataFrame, lo: int = 2000, hi: int = 2020,
@@ -48,35 +55,35 @@ def team_points_per_win(constructor_standings: DataFrame, lo: int = 2000, hi: in
             .orderBy(F.col("avg_points_per_win").desc()))
 
 
-def all_time_ranking(calculated: DataFrame, entity: str, min_races: int, rank_name: str) -> DataFrame:
+def all_time_ranking(scores: DataFrame, entity: str, min_races: int, rank_name: str) -> DataFrame:
     """All-season stats per entity with a rank by mean, ranked after the minimum applies."""
-    stats = _stats(calculated, [entity]).filter(F.col("total_races") >= min_races)
+    stats = _stats(scores, [entity]).filter(F.col("total_races") >= min_races)
     return (competition_rank(stats, [("avg_points", True)], name=rank_name)
             .orderBy(F.col("avg_points").desc()))
 
 
-def all_time_driver_ranking(calculated: DataFrame, min_races: int = 50) -> DataFrame:
-    return all_time_ranking(calculated, "driver_name", min_races, "driver_rank")
+def all_time_driver_ranking(scores: DataFrame, min_races: int = 50) -> DataFrame:
+    return all_time_ranking(scores, "driver_name", min_races, "driver_rank")
 
 
-def all_time_team_ranking(calculated: DataFrame, min_races: int = 100) -> DataFrame:
-    return all_time_ranking(calculated, "team_name", min_races, "team_rank")
+def all_time_team_ranking(scores: DataFrame, min_races: int = 100) -> DataFrame:
+    return all_time_ranking(scores, "team_name", min_races, "team_rank")
 
 
-def top_trend(calculated: DataFrame, entity: str, min_races: int, k: int, rank_name: str) -> DataFrame:
+def top_trend(scores: DataFrame, entity: str, min_races: int, k: int, rank_name: str) -> DataFrame:
     """Season-by-season stats of the entities ranked <= k all-time (ties at k kept)."""
-    ranking = all_time_ranking(calculated, entity, min_races, rank_name)
+    ranking = all_time_ranking(scores, entity, min_races, rank_name)
     leaders = ranking.filter((F.col(rank_name) <= k) & F.col(entity).isNotNull()).select(entity)
-    rows = semi_join_subquery(calculated, leaders, entity)
+    rows = semi_join_subquery(scores, leaders, entity)
     return _stats(rows, ["race_year", entity]).orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 
-def top_driver_trend(calculated: DataFrame, k: int = 10, min_races: int = 50) -> DataFrame:
-    return top_trend(calculated, "driver_name", min_races, k, "driver_rank")
+def top_driver_trend(scores: DataFrame, k: int = 10, min_races: int = 50) -> DataFrame:
+    return top_trend(scores, "driver_name", min_races, k, "driver_rank")
 
 
-def top_team_trend(calculated: DataFrame, k: int = 5, min_races: int = 100) -> DataFrame:
-    return top_trend(calculated, "team_name", min_races, k, "team_rank")
+def top_team_trend(scores: DataFrame, k: int = 5, min_races: int = 100) -> DataFrame:
+    return top_trend(scores, "team_name", min_races, k, "team_rank")
 
 
 # --- the same results stated in SQL (DuckDB), for the tests -----------------

@@ -182,11 +182,13 @@ def upsert_rows(df: DataFrame, table: str, keys: Sequence[str], partition_by: Se
 
 
 def upsert_columns(df: DataFrame, table: str, keys: Sequence[str], update_cols: Sequence[str],
-                   partition_by: Sequence[str], now: Column | None = None, verify_unique: bool = True) -> None:
+                   partition_by: Sequence[str], now: Column | None = None, verify_unique: bool = True) -> list[tuple]:
     """Column-level merge: matched rows get ``update_cols`` and ``updated_date``.
 
     Inserted rows get ``created_date`` and a NULL ``updated_date``.  Matches are
     detected with a marker column, not ``coalesce``, so an update to NULL sticks.
+    A key that is stored under another partition than its source row names is
+    found and updated there.  Returns the partitions that were rewritten.
     """
     now = F.current_timestamp() if now is None else now
     if verify_unique:
@@ -194,10 +196,12 @@ def upsert_columns(df: DataFrame, table: str, keys: Sequence[str], update_cols:
     spark = df.sparkSession
     src = df.withColumn("created_date", now).withColumn("updated_date", F.lit(None).cast("timestamp"))
     if create_partitioned_table(src, table, partition_by):
-        return
-    touched = _touched(df, partition_by)
+        return _touched(df, partition_by)
+    source_keys = df.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    held = spark.table(table).join(source_keys, _and([F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]), "left_semi")
+    touched = _touched(df.select(*partition_by).unionByName(held.select(*partition_by)), partition_by)
     if not touched:
-        return
+        return []
     cols = spark.table(table).columns
     target = spark.table(table).filter(in_partitions(partition_by, touched)).withColumn("_in_t", F.lit(True))
     source = df.select(*[F.col(c).alias(f"_s_{c}") for c in df.columns]).withColumn("_in_s", F.lit(True))
@@ -219,3 +223,4 @@ def upsert_columns(df: DataFrame, table: str, keys: Sequence[str], update_cols:
     merged = joined.select(*[value(c).alias(c) for c in cols])
     with session_conf(spark):
         cast_to_table(merged, table).write.mode("overwrite").insertInto(table)
+    return touched
