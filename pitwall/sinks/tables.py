@@ -118,7 +118,8 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str])
     if create_partitioned_table(df, table, partition_by):
         return
     with session_conf(df.sparkSession):
-        cast_to_table(df, table).write.mode("overwrite").insertInto(table)
+        # Rows of one partition meet in as few tasks as their size allows, so they make few files.
+        cast_to_table(df, table).hint("rebalance", *partition_by).write.mode("overwrite").insertInto(table)
 
 
 def _touched(df: DataFrame, partition_by: Sequence[str]) -> list[tuple]:

@@ -63,9 +63,10 @@ class VersionedTable:
             spread.write.mode("overwrite").insertInto(self.name)
         if before:
             present = {r[0] for r in rows.select(self.ranges).distinct().collect()}
-            self._empty({part for part in before if part[1] not in present})
+            self.empty_partitions({part for part in before if part[1] not in present})
 
-    def _empty(self, partitions: set[tuple[str, int]]) -> None:
+    def empty_partitions(self, partitions: set[tuple[str, int]]) -> None:
+        """Remove the rows of some (batch, range) pairs."""
         data = [f for f in self.spark.table(self.name).schema if f.name not in (BATCH, self.ranges)]
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data)
         for batch, part in sorted(partitions):
@@ -134,5 +135,5 @@ class VersionedTable:
                     (cast_to_table(kept, self.name).hint("rebalance", self.ranges)
                      .write.mode("overwrite").insertInto(self.name))
                 left = {r[0] for r in kept.select(self.ranges).distinct().collect()}
-                self._empty({(batch, part) for part in ranges - left})
+                self.empty_partitions({(batch, part) for part in ranges - left})
         return batches[-1]

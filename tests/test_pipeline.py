@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pitwall.plans import lakehouse as lhm
 from pitwall.plans import presentation as pres
 from pitwall.plans.processed import Processed
-from pitwall.sinks.tables import empty_partitions
 from pitwall.sources.landing import Landing
 from pitwall.sources.schemas import FEEDS
 from tests.conftest import assert_matches_sql, rows_of
@@ -82,8 +81,8 @@ def test_torn_backfill_resumes_from_another_catalog_to_the_same_tables(spark, sm
     pending = small.fact_batches()[1]
     lh.log("started", [("ingest:results", pending)])
     lhm.load_fact(lh, small, "results", pending)        # written but never completed,
-    lost = spark.table(lh.table("results")).agg(F.min(lhm.BUCKET)).first()[0]
-    empty_partitions(spark, lh.table("results"), lhm.BUCKET, [lost])    # and a partition is missing
+    results = lh.versions("results")
+    results.empty_partitions({min(results.partitions(pending))})        # and a partition is missing
     reopened = lhm.Lakehouse(spark, str(tmp_path / "lake"), name="t_reopened")
     assert len(reopened.steps("completed")) == 8
     lhm.resume_backfill(reopened, small)
