@@ -1,66 +1,18 @@
-"""Projection, renaming, filtering and deduplication helpers.
-
-Most are a single Spark call; they exist so jobs read as a list of named steps
-and so each step can be tested on its own.
-"""
+"""Filtering, membership and deduplication helpers that jobs share."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project_columns(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """Keep, order and alias columns."""
-    return df.select(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns (for example to snake case); unknown names are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def align_partition_last(df: DataFrame, partition_col: str) -> DataFrame:
-    """Move the partition column last, as a positional insert into a partitioned table expects."""
-    return df.select(*[c for c in df.columns if c != partition_col], partition_col)
-
-
-def filter_batch(df: DataFrame, file_date: str) -> DataFrame:
-    """Rows last written by one landing batch."""
-    return df.filter(F.col("file_date") == file_date)
-
-
-def filter_top_positions(df: DataFrame, cutoff: int = 10, file_date: str | None = None) -> DataFrame:
-    """Finishes at or above ``cutoff``; NULL positions drop out."""
-    cond = F.col("position") <= cutoff
-    if file_date is not None:
-        cond = cond & (F.col("file_date") == file_date)
-    return df.filter(cond)
-
-
 def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
     """Inclusive range filter, pushed down to the scan."""
     return df.filter(F.col(col).between(lo, hi))
 
 
-def filter_in_list(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """List membership; an empty list keeps no rows."""
-    if not values:
-        return df.limit(0)
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """The distinct values of one column (for example the seasons in a batch)."""
-    return df.select(col).distinct()
-
-
 def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
     """Keep one row per key: the first by ``order`` ((column, descending) pairs).
 
@@ -75,11 +27,6 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool
     return out.select(*keys, *[F.col(f"_b._row.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Deterministic dedup: one row per key, chosen by ``order``."""
-    return pick_one(df, keys, order)
-
-
 def join_required_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Keep fact rows whose ``key`` exists in a dimension that supplies no column.
 

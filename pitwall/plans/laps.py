@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import timing_ms
 from pitwall.operators.conform import pick_one
-from pitwall.operators.ranking import competition_rank, conditional_count
+from pitwall.operators.ranking import conditional_count, top_k_with_ties
 from pitwall.operators.stats import median, nearest_rank
 from pitwall.plans.processed import PROCESSED_LAYER_SQL, Processed
 
@@ -102,7 +102,7 @@ def safety_car_laps(proc: Processed, factor: float = 1.2) -> DataFrame:
 def top_fastest_laps_per_circuit(proc: Processed, k: int = 10) -> DataFrame:
     """The k fastest laps ever at each circuit, ties at k-th place included."""
     laps = _laps_at_circuits(proc)
-    top = competition_rank(laps, [("milliseconds", False)], ["circuit_id"], "lap_rank", max_rank=k)
+    top = top_k_with_ties(laps, [("milliseconds", False)], k, ["circuit_id"], "lap_rank")
     return top.select("circuit_id", "race_id", "driver_id", "lap", "milliseconds", "lap_rank")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import aggregate_ratio
 from pitwall.operators.conform import filter_range, semi_join_subquery
-from pitwall.operators.ranking import competition_rank, group_count_sum_avg, reaggregate
+from pitwall.operators.ranking import competition_rank, group_count_sum_avg, reaggregate, top_k_with_ties
 from pitwall.plans.presentation import PRESENTATION_SQL
 
 
@@ -70,20 +70,20 @@ def all_time_team_ranking(scores: DataFrame, min_races: int = 100) -> DataFrame:
     return all_time_ranking(scores, "team_name", min_races, "team_rank")
 
 
-def top_trend(scores: DataFrame, entity: str, min_races: int, k: int, rank_name: str) -> DataFrame:
+def top_trend(scores: DataFrame, entity: str, min_races: int, k: int) -> DataFrame:
     """Season-by-season stats of the entities ranked <= k all-time (ties at k kept)."""
-    ranking = all_time_ranking(scores, entity, min_races, rank_name)
-    leaders = ranking.filter((F.col(rank_name) <= k) & F.col(entity).isNotNull()).select(entity)
+    stats = _stats(scores, [entity]).filter(F.col("total_races") >= min_races)
+    leaders = top_k_with_ties(stats, [("avg_points", True)], k).filter(F.col(entity).isNotNull())
     rows = semi_join_subquery(scores, leaders, entity)
     return _stats(rows, ["race_year", entity]).orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 
 def top_driver_trend(scores: DataFrame, k: int = 10, min_races: int = 50) -> DataFrame:
-    return top_trend(scores, "driver_name", min_races, k, "driver_rank")
+    return top_trend(scores, "driver_name", min_races, k)
 
 
 def top_team_trend(scores: DataFrame, k: int = 5, min_races: int = 100) -> DataFrame:
-    return top_trend(scores, "team_name", min_races, k, "team_rank")
+    return top_trend(scores, "team_name", min_races, k)
 
 
 # --- the same results stated in SQL (DuckDB), for the tests -----------------

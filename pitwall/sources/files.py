@@ -15,9 +15,11 @@ from pyspark.sql.types import StructField, StructType
 Schema = StructType | str
 
 
-def scan_csv_header(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def scan_csv_header(spark: SparkSession, path: str, schema: Schema,
+                    options: dict[str, str] | None = None) -> DataFrame:
     """A CSV file with a header row; columns bind by position, not by header name."""
-    return spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    reader = spark.read.schema(schema).options(**(options or {}))
+    return reader.option("header", "true").option("mode", "PERMISSIVE").csv(path)
 
 
 def scan_csv_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
@@ -50,11 +52,6 @@ def scan_json_lines(spark: SparkSession, path: str, schema: Schema,
     return parsed.select(*columns)
 
 
-def scan_json_nested(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """JSON lines whose nested objects are read as struct columns."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-
-
 def scan_json_multiline(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Whole-file JSON documents; a top-level array gives one row per element.
 
@@ -67,13 +64,3 @@ def scan_json_multiline(spark: SparkSession, path: str, schema: Schema) -> DataF
 def scan_json_multiline_folder(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """A folder of whole-file JSON documents read as one table."""
     return scan_json_multiline(spark, folder, schema)
-
-
-def scan_table_path(spark: SparkSession, path: str, fmt: str = "parquet",
-                    schema: Schema | None = None) -> DataFrame:
-    """A stored table read by its location.  Pass the schema for partitioned
-    tables whose partition values look like dates, or they come back as DATE."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)

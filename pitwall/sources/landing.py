@@ -36,7 +36,7 @@ def scan_batch(spark: SparkSession, root: str, file_date: str, feed: Feed | str)
     path = f"{root}/{file_date}/{feed.raw_path}"
     if feed.raw_format == "csv":
         if feed.raw_options.get("header") == "true":
-            df = files.scan_csv_header(spark, path, feed.schema)
+            df = files.scan_csv_header(spark, path, feed.schema, feed.raw_options)
         else:
             df = files.scan_csv_folder(spark, path, feed.schema)
     elif feed.raw_options.get("multiLine") == "true":
@@ -48,6 +48,13 @@ def scan_batch(spark: SparkSession, root: str, file_date: str, feed: Feed | str)
     return stamp_batch(df, file_date)
 
 
+def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """The names directly in a folder, and whether each is a folder itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [(entry.getPath().getName(), entry.isDirectory()) for entry in fs.listStatus(path)]
+
+
 @dataclass
 class Landing:
     """Read access to the landing feeds under ``root``."""
@@ -84,9 +91,7 @@ class Landing:
                     .parquet(self.path(name)).distinct().collect())
             return sorted(r.file_date for r in rows
                           if r.file_date is not None and (self.as_of is None or r.file_date <= self.as_of))
-        listing = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = listing.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = sorted(s.getPath().getName() for s in fs.listStatus(listing) if s.isDirectory())
+        names = sorted(entry for entry, is_folder in list_folder(self.spark, self.root) if is_folder)
         return [n for n in names if self.as_of is None or n <= self.as_of]
 
     def fact_batches(self) -> list[str]:
@@ -95,3 +100,26 @@ class Landing:
 
     def first_batch(self, name: str) -> str:
         return self.batches(name)[0]
+
+
+def export_batches(landing: Landing, root: str, rows_per_document: int = 20_000) -> Landing:
+    """Write every feed's batches as folders of its own text format under ``root``.
+
+    A feed of whole JSON documents gets arrays of about ``rows_per_document`` rows, one to a file.
+    """
+    for name, feed in FEEDS.items():
+        columns = [field.name for field in feed.schema.fields]
+        for file_date in landing.batches(name):
+            rows = landing.feed(name, file_date).select(*columns)
+            path = f"{root}/{file_date}/{feed.raw_path}"
+            if feed.raw_format == "csv":
+                blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+                rows.write.options(**feed.raw_options, **blanks).csv(path)
+            elif feed.raw_options.get("multiLine") == "true":
+                documents = rows.count() // rows_per_document + 1
+                number = F.floor(F.rand(0) * documents)     # repeated rows are spread as well
+                (rows.groupBy(number.alias("number")).agg(F.to_json(F.collect_list(F.struct(*columns))).alias("value"))
+                 .select("value").write.option("maxRecordsPerFile", 1).text(path))
+            else:
+                rows.write.json(path)
+    return Landing(landing.spark, root, layout="batches")

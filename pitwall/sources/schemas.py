@@ -42,6 +42,10 @@ QUALIFYING = _schema(("qualifyId", L), ("raceId", L), ("driverId", L), ("constru
                      ("position", I), ("q1", S), ("q2", S), ("q3", S))
 
 
+# CSV with a header, quotes doubled inside quoted values, and line breaks allowed in them.
+TEXT_CSV = {"header": "true", "escape": '"', "multiLine": "true"}
+
+
 @dataclass(frozen=True)
 class Feed:
     """How one landing feed is read, validated and loaded."""
@@ -69,13 +73,13 @@ FEEDS: dict[str, Feed] = {
         {"circuitId": "circuit_id", "circuitRef": "circuit_ref", "name": "name", "location": "location",
          "country": "country", "lat": "latitude", "lng": "longitude", "alt": "altitude"},
         ("circuit_id",), keep_smallest="circuitRef",
-        raw_format="csv", raw_options={"header": "true"}, raw_path="circuits.csv"),
+        raw_format="csv", raw_options=TEXT_CSV, raw_path="circuits.csv"),
     "races": Feed(
         "races", RACES, "dimension", ("raceId",),
         {"raceId": "race_id", "year": "race_year", "round": "round", "circuitId": "circuit_id",
          "name": "name", "race_timestamp": "race_timestamp"},
         ("race_id",), keep_smallest="url",
-        raw_format="csv", raw_options={"header": "true"}, raw_path="races.csv"),
+        raw_format="csv", raw_options=TEXT_CSV, raw_path="races.csv"),
     "constructors": Feed(
         "constructors", CONSTRUCTORS, "dimension", ("constructorId",),
         {"constructorId": "constructor_id", "constructorRef": "constructor_ref", "name": "name",

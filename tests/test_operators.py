@@ -120,3 +120,29 @@ def test_dimension_tie_rule_compares_the_kept_column_first(spark):
     df = spark.createDataFrame(rows, with_file_date(FEEDS["races"].schema))
     kept = validate.dimension_rows(df, FEEDS["races"]).collect()
     assert [(r.round, r.url) for r in kept] == [(9, "a-url")]
+
+
+def test_ranks_over_everything_equal_sorted_places(spark):
+    values = [(float((i * 37) % 101), i % 3 or None) for i in range(900)] + [(None, 1)] * 5
+    df = spark.createDataFrame(values, "v double, w int")
+    order = [("v", True), ("w", False)]
+    worse = lambda r: (r[0] is None, -(r[0] or 0), r[1] is None, r[1] or 0)
+    places = sorted(map(worse, values))
+    want = sorted((worse(v), places.index(worse(v)) + 1) for v in values)
+    ranked = competition_rank(df, order)
+    assert sorted((worse((r.v, r.w)), r.rank) for r in ranked.collect()) == want
+    assert "SinglePartition" not in "".join(
+        line for line in ranked._jdf.queryExecution().executedPlan().toString().splitlines() if "Window" in line)
+    for k in (1, 7, 899, 2000):
+        got = sorted((worse((r.v, r.w)), r.rank) for r in top_k_with_ties(df, order, k).collect())
+        assert got == [row for row in want if row[1] <= k]
+    assert competition_rank(df.limit(0), order).count() == top_k_with_ties(df.limit(0), order, 3).count() == 0
+
+
+def test_top_k_within_groups_is_limited_before_the_shuffle(spark):
+    df = spark.createDataFrame([(i % 4 or None, i // 8) for i in range(400)], "g int, v int")
+    top = top_k_with_ties(df, [("v", False)], 3, ["g"])
+    assert sorted((r.g or 0, r.v, r.rank) for r in top.collect()) == [
+        (g, v, 2 * v + 1) for g in range(4) for v in (0, 1) for _ in range(2)]
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning")[1]

@@ -71,3 +71,15 @@ def test_upsert_columns_updates_only_listed_columns(spark, db):
     assert rows[1].position == 12 and rows[1].team == "Old" and rows[1].updated_date is not None
     assert rows[1].created_date == row.created_date
     assert rows[2].updated_date is None and rows[2].team == "Other"
+
+
+def test_upsert_columns_finds_a_key_stored_under_another_partition(spark, db):
+    t = f"{db}.m"
+    columns = "k int, points int, part int"
+    write_declared_schema(spark, t, "k int, points int, created_date timestamp, updated_date timestamp, part int", ["part"])
+    upsert_columns(spark.createDataFrame([(1, 5, 2020), (2, 6, 2020), (3, 7, None)], columns), t, ["k"], ["points"], ["part"])
+    rewritten = upsert_columns(spark.createDataFrame([(1, 9, 2021), (3, 8, 2021), (4, 1, 2022)], columns), t, ["k"],
+                               ["points"], ["part"])
+    assert sorted((r.k, r.points, r.part) for r in spark.table(t).collect()) == [
+        (1, 9, 2020), (2, 6, 2020), (3, 8, None), (4, 1, 2022)]
+    assert {p for p, in rewritten} == {2020, None, 2021, 2022}

@@ -1,46 +1,56 @@
 """The batch-folder layout with the feeds' own text formats reads back exactly.
 
-The test writes the landing tables out as one folder per batch - CSV with a
-header, headerless CSV parts, JSON lines (nested for drivers) and whole-file
-JSON arrays - then reads them through ``Landing(layout="batches")``.
+The landing tables are written out as one folder per batch - CSV with a header,
+headerless CSV parts, JSON lines (nested for drivers) and whole-file JSON arrays -
+then read through ``Landing(layout="batches")`` and as raw catalog tables.
 """
 
 from __future__ import annotations
 
+import json
+import os
+
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall.plans.processed import Processed
-from pitwall.sources.landing import Landing
+from pitwall.sources.catalog import RAW_TEXT_PROFILE_SQL, raw_table, raw_text_profile
+from pitwall.sources.landing import Landing, export_batches
 from pitwall.sources.schemas import FEEDS
-from tests.conftest import rows_of
-
-
-def write_batch_layout(landing: Landing, root: str) -> None:
-    for name, feed in FEEDS.items():
-        declared = [f.name for f in feed.schema.fields]
-        for d in landing.batches(name):
-            rows = landing.feed(name, d).select(*declared)
-            path = f"{root}/{d}/{feed.raw_path}"
-            if feed.raw_format == "csv":
-                header = feed.raw_options.get("header") == "true"
-                (rows.coalesce(1 if header else 2).write.option("header", str(header).lower())
-                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
-            elif feed.raw_options.get("multiLine") == "true":
-                # One JSON array document per file.
-                docs = (rows.withColumn("_part", F.spark_partition_id()).groupBy("_part")
-                        .agg(F.to_json(F.collect_list(F.struct(*declared))).alias("value")).select("value"))
-                docs.write.text(path)
-            else:
-                rows.coalesce(1).write.json(path)
+from tests.conftest import assert_matches_sql, rows_of
 
 
 @pytest.fixture(scope="module")
 def layouts(spark, data_dir, tmp_path_factory):
     tables = Landing(spark, f"{data_dir}/sf0.001")
     root = str(tmp_path_factory.mktemp("landing"))
-    write_batch_layout(tables, root)
-    return tables, Landing(spark, root, layout="batches")
+    return tables, export_batches(tables, root, rows_per_document=300)
+
+
+def test_profile_of_text_tables_equals_that_of_the_given_ones(layouts, data_dir):
+    _, folders = layouts
+    assert_matches_sql(raw_text_profile(folders, "raw_text"), f"{data_dir}/sf0.001", RAW_TEXT_PROFILE_SQL)
+
+
+def test_raw_text_tables_keep_their_batch_and_both_reference_spellings(spark, scratch):
+    # Made-up batches of single files, the second with quotes, a comma, a backslash and a line break in a name.
+    names = {"d1": "Plain", "d2": ' a "b", c\\\nd '}
+    for d, name in names.items():
+        os.makedirs(f"{scratch}/{d}")
+        quoted = '"' + name.replace('"', '""') + '"'
+        open(f"{scratch}/{d}/circuits.csv", "w").write(f"any,header\n7,ref,{quoted},,,1.5,2.5,,\n")
+        key = "constructorRef" if d == "d1" else "constructorREF"
+        open(f"{scratch}/{d}/constructors.json", "w").write(json.dumps({"constructorId": 1, key: d}) + "\nbroken\n")
+    landing = Landing(spark, scratch, layout="batches")
+    for _ in range(2):                                  # registering again replaces the tables
+        raw_table(landing, "circuits", "raw_files")
+        raw_table(landing, "constructors", "raw_files")
+    circuits = spark.table("raw_files.circuits")
+    assert sorted((r.file_date, r.name) for r in circuits.collect()) == sorted(names.items())
+    plan = circuits.filter("file_date = 'd2'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(file_date" in plan
+    teams = spark.table("raw_files.constructors").collect()
+    assert sorted((r.file_date, r.constructorRef) for r in teams if r.constructorId) == [("d1", "d1"), ("d2", "d2")]
+    assert len(teams) == 4
 
 
 @pytest.mark.parametrize("name", sorted(FEEDS))
