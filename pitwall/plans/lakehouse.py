@@ -187,15 +187,26 @@ def load_dimension(lh: Lakehouse, landing: Landing, name: str, file_date: str,
 def _quarantine(lh: Lakehouse, raw: DataFrame, name: str, write: bool) -> DataFrame:
     rejected = validate.quarantined_rows(raw, FEEDS[name]).select("reason", "record", "feed", "file_date")
     if write:
+        for file_date in {d for d, in raw.select("file_date").distinct().collect()}:
+            clear_quarantine(lh, name, file_date)       # rows that are no longer rejected go
         overwrite_partitions(rejected, lh.table("quarantine"), ["feed", "file_date"])
     return rejected
 
 
+def clear_quarantine(lh: Lakehouse, name: str, file_date: str) -> None:
+    lh.spark.sql(f"INSERT OVERWRITE {lh.table('quarantine')} PARTITION (feed = '{name}', file_date = '{file_date}') "
+                 "SELECT '' AS reason, '' AS record WHERE false")
+
+
 def load_fact(lh: Lakehouse, landing: Landing, name: str, file_date: str,
               keep_quarantine: bool = True) -> DataFrame:
-    """Validate one batch of a fact feed and store it as that batch's row versions; returns rejected rows."""
+    """Load one batch of a fact feed; returns the rejected rows."""
+    return store_fact(lh, landing.feed(name, file_date), name, file_date, keep_quarantine)
+
+
+def store_fact(lh: Lakehouse, raw: DataFrame, name: str, file_date: str, keep_quarantine: bool = True) -> DataFrame:
+    """Validate all rows of one batch and store them as that batch's row versions; returns the rejected rows."""
     feed = FEEDS[name]
-    raw = landing.feed(name, file_date)
     rows = stamp_ingestion(conform(validate.fact_rows(raw, feed), feed))
     rows = rows.withColumn(BUCKET, lh.bucket(F.col("race_id"))).persist()
     try:

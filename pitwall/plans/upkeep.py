@@ -101,8 +101,7 @@ def withdraw_batch(lh: Lakehouse, landing: Landing, file_date: str) -> DataFrame
                 for other in sorted({batch for batch, _ in lh.versions(name).partitions()} - {file_date}):
                     lhm.load_fact(lh, landing, name, other)
             lh.versions(name).withdraw(file_date)
-            lh.spark.sql(f"INSERT OVERWRITE {lh.table('quarantine')} PARTITION (feed = '{name}', "
-                         f"file_date = '{file_date}') SELECT '' AS reason, '' AS record WHERE false")
+            lhm.clear_quarantine(lh, name, file_date)
         present_change(lh, change, file_date, lambda: rescore_races(lh, change))
         lh.log("completed", [step])
         return standings_changes(before, lh.read("driver_standings").filter(_of_seasons(change.seasons)))
