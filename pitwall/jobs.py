@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.plans import presentation as pres
-from pitwall.plans import graphs, laps, models, pits, reports, seasons, sketches
+from pitwall.plans import graphs, laps, models, pits, race_day, reports, seasons, sketches
 from pitwall.plans.processed import Processed
 from pitwall.session import checkpoint_root
 from pitwall.sources.landing import Landing
@@ -341,3 +341,7 @@ title_clinch_race = _processed_job(seasons, "title_clinch_race")
 undercut_success = _processed_job(pits, "undercut_success")
 pit_duration_clusters = _processed_job(pits, "pit_duration_clusters")
 driver_beat_pagerank = _processed_job(graphs, "driver_beat_pagerank")
+constructor_championship_progression = _processed_job(seasons, "constructor_championship_progression")
+race_report = _processed_job(race_day, "race_report")
+qualifying_gaps = _processed_job(race_day, "qualifying_gaps")
+qualifying_107_rule = _processed_job(race_day, "qualifying_107_rule")

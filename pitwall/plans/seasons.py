@@ -50,39 +50,48 @@ def constructor_season_summary(proc: Processed) -> DataFrame:
         F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
 
 
-def season_table(proc: Processed) -> DataFrame:
-    """Every driver's running points and wins after each round of the season.
+def season_table(proc: Processed, entity: str = "driver_id") -> DataFrame:
+    """Every driver's (or constructor's) running points and wins after each round of the season.
 
-    Each season's drivers are carried through the season's later rounds (a
-    drivers x rounds table per season, bounded by the calendar length), with
-    ``raced`` marking the rounds the driver actually entered.
+    Each season's entrants are carried through the season's later rounds (an
+    entrants x rounds table per season, bounded by the calendar length), with
+    ``raced`` marking the rounds they actually entered.
     """
-    entries = proc.entries().filter(F.col("round").isNotNull())
+    entries = proc.entries().filter(F.col("round").isNotNull() & F.col(entity).isNotNull())
     # As a struct, a NULL season is a season of its own in the joins below.
-    per_round = entries.groupBy(F.struct("race_year").alias("season"), "round", "driver_id").agg(
+    per_round = entries.groupBy(F.struct("race_year").alias("season"), "round", entity).agg(
         F.coalesce(exact_sum("points"), F.lit(0.0)).alias("round_points"),
         conditional_count(F.col("position") == 1).alias("round_wins"))
     rounds = per_round.select("season", F.col("round").alias("at_round")).distinct()
-    debut = per_round.groupBy("season", "driver_id").agg(F.min("round").alias("debut"))
+    debut = per_round.groupBy("season", entity).agg(F.min("round").alias("debut"))
     grid = debut.join(rounds, "season").filter(F.col("at_round") >= F.col("debut"))
-    table = (grid.join(per_round.withColumnRenamed("round", "at_round"), ["season", "driver_id", "at_round"],
+    table = (grid.join(per_round.withColumnRenamed("round", "at_round"), ["season", entity, "at_round"],
                        "left")
              .withColumn("raced", F.col("round_points").isNotNull()))
-    running = Window.partitionBy("season", "driver_id").orderBy("at_round").rowsBetween(
+    running = Window.partitionBy("season", entity).orderBy("at_round").rowsBetween(
         Window.unboundedPreceding, 0)
     return (table.withColumn("points_to_date", F.sum(F.coalesce("round_points", F.lit(0.0)).cast("decimal(20,6)")).over(running).cast("double"))
             .withColumn("wins_to_date", F.sum(F.coalesce("round_wins", F.lit(0))).over(running).cast("bigint"))
             .withColumn("race_year", F.col("season.race_year")).drop("season"))
 
 
-def championship_progression(proc: Processed) -> DataFrame:
-    """Every driver's points, wins and standing after each round they raced."""
-    ranked = competition_rank(season_table(proc), [("points_to_date", True), ("wins_to_date", True)],
+def _progression(proc: Processed, entity: str) -> DataFrame:
+    ranked = competition_rank(season_table(proc, entity), [("points_to_date", True), ("wins_to_date", True)],
                               ["race_year", "at_round"], "standing")
-    return ranked.filter("raced").select("race_year", F.col("at_round").alias("round"), "driver_id",
+    return ranked.filter("raced").select("race_year", F.col("at_round").alias("round"), entity,
                                          "points_to_date", "wins_to_date", "standing")
 
 
+def championship_progression(proc: Processed) -> DataFrame:
+    """Every driver's points, wins and standing after each round they raced."""
+    return _progression(proc, "driver_id")
+
+
+def constructor_championship_progression(proc: Processed) -> DataFrame:
+    """Every constructor's points, wins and standing after each round it raced, all its cars counted."""
+    return _progression(proc, "constructor_id")
+
+
 def title_clinch_race(proc: Processed) -> DataFrame:
     """For each season, the round after which the champion could no longer be caught on points.
 
@@ -311,20 +320,24 @@ CONSTRUCTOR_SEASON_SUMMARY_SQL = _W + """SELECT race_year, constructor_id, count
        WHERE k1.position = 1 AND k2.position = 2 AND k1.constructor_id = known.constructor_id)) AS one_twos,
   coalesce(sum(points), 0.0) AS points FROM known GROUP BY ALL"""
 
-CHAMPIONSHIP_PROGRESSION_SQL = f"WITH {PROCESSED_LAYER_SQL}, " + """
-e AS (SELECT * FROM entries WHERE round IS NOT NULL),
+def _progression_sql(entity: str) -> str:
+    return f"""WITH {PROCESSED_LAYER_SQL}, e AS (SELECT * FROM entries WHERE round IS NOT NULL AND {entity} IS NOT NULL),
 rounds AS (SELECT DISTINCT race_year, round FROM e),
-state AS (SELECT r.race_year, r.round, d.driver_id,
+state AS (SELECT r.race_year, r.round, d.{entity},
                  coalesce(sum(e2.points), 0.0) AS points_to_date,
                  count(*) FILTER (WHERE e2.position = 1) AS wins_to_date
-          FROM rounds r JOIN (SELECT DISTINCT race_year, driver_id FROM e) d
+          FROM rounds r JOIN (SELECT DISTINCT race_year, {entity} FROM e) d
             ON r.race_year IS NOT DISTINCT FROM d.race_year
-          JOIN e e2 ON e2.race_year IS NOT DISTINCT FROM r.race_year AND e2.driver_id = d.driver_id AND e2.round <= r.round
+          JOIN e e2 ON e2.race_year IS NOT DISTINCT FROM r.race_year AND e2.{entity} = d.{entity} AND e2.round <= r.round
           GROUP BY ALL),
 ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY race_year, round ORDER BY points_to_date DESC,
                                        wins_to_date DESC) AS INTEGER) AS standing FROM state)
 SELECT * FROM ranked WHERE EXISTS (SELECT 1 FROM e WHERE e.race_year IS NOT DISTINCT FROM ranked.race_year
-  AND e.round = ranked.round AND e.driver_id = ranked.driver_id)"""
+  AND e.round = ranked.round AND e.{entity} = ranked.{entity})"""
+
+
+CHAMPIONSHIP_PROGRESSION_SQL = _progression_sql("driver_id")
+CONSTRUCTOR_CHAMPIONSHIP_PROGRESSION_SQL = _progression_sql("constructor_id")
 
 DRIVER_CAREER_SUMMARY_SQL = f"WITH {PROCESSED_LAYER_SQL} " + """SELECT driver_id, min(race_year) AS first_year,
   max(race_year) AS last_year, count(DISTINCT race_year) AS seasons, count(*) AS starts,
