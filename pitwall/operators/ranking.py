@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Order = Sequence[tuple[str, bool]]  # (numeric column, descending); NULLs always sort last
-RANGES = 64                         # ranges of a leaderboard over everything
+RANGES = 16                         # ranges of a leaderboard over everything
 
 
 def _sort(col: str, desc: bool) -> Column:
