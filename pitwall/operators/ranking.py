@@ -39,7 +39,8 @@ def rank_histogram(df: DataFrame, order: Order, partition_by: Sequence[str] = ()
     if not groups:
         hist = hist.withColumn("_range", _ranges(hist, *order[0]))
         ahead = [F.coalesce(F.sum(F.when(F.col("_range") < i, F.col("_ties"))), F.lit(0)) for i in range(RANGES + 1)]
-        before = F.get(hist.agg(F.array(*ahead)).scalar(), F.col("_range"))
+        counts = hist.groupBy("_range").agg(F.sum("_ties").alias("_ties"))      # one row per range
+        before = F.get(counts.agg(F.array(*ahead)).scalar(), F.col("_range"))
         groups = ["_range"]
     ahead = (Window.partitionBy(*groups).orderBy(*[_sort(c, d) for c, d in order])
              .rowsBetween(Window.unboundedPreceding, -1))
