@@ -15,6 +15,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,6 +29,7 @@ from pitwall.session import checkpoint_root, session_conf
 FILE_BYTES = 128_000_000
 MIN_REVISIT_BYTES = 100      # shorter payloads are stored again rather than referred to
 COMMITTED = "_committed"     # prefix of the lists of finished files
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # Data-source columns and the WARC headers that hold them.
 HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
@@ -49,6 +51,11 @@ def record_bytes(row: dict) -> bytes:
                  b"Content-Length: %d\r\n\r\n" % len(body)) + body
     head = "WARC/1.1\r\n" + "".join(f"{header}: {re.sub('[\r\n]', ' ', row[name])}\r\n"
                                     for name, header in HEADERS.items() if row[name] is not None)
+    head += f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}\r\n"
+    if block:
+        head += "Content-Type: application/http; msgtype=response\r\n"
+    if row["record_type"] == "revisit":
+        head += f"WARC-Profile: {REVISIT_PROFILE}\r\n"
     return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -137,7 +144,8 @@ class WarcReader(DataSourceReader):
                     continue
                 end = file.tell() + length
                 if length:
-                    inner = read_headers(file)
+                    http = headers.get("content-type", "").startswith("application/http")
+                    inner = read_headers(file) if http else {}
                     body = file.read(end - file.tell())
                     record["payload"] = gzip.decompress(body) if inner.get("content-encoding") == "gzip" else body
                 file.seek(end + 4)

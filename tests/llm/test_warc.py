@@ -34,3 +34,18 @@ def test_conditions_on_headers_are_pushed_down(spark, scratch):
     reader = warc.WarcReader(scratch)
     left = list(reader.pushFilters([warc.EqualTo(("record_type",), "revisit"), warc.EqualTo(("payload",), b"")]))
     assert len(left) == 1 and not reader.wanted(dict.fromkeys(warc.HEADERS)) and reader.partitions()
+
+
+def test_records_carry_the_required_headers_and_plain_text_records_are_read(tmp_path):
+    row = dict.fromkeys(warc.ARROW_SCHEMA.names) | {"record_id": "<urn:page:1>"}
+    page = warc.record_bytes(row | {"record_type": "response", "payload": b"<p>"})
+    again = warc.record_bytes(row | {"record_type": "revisit"})
+    assert b"\r\nWARC-Date: 2" in page and b"\r\nContent-Type: application/http" in page
+    assert b"\r\nWARC-Date: 2" in again and b"\r\nWARC-Profile: http" in again and b"WARC-Profile" not in page
+    text = (b"WARC/1.0\r\nWARC-Type: conversion\r\nContent-Type: text/plain\r\nContent-Length: 12\r\n\r\n"
+            b"a: b\r\n\r\nline\r\n\r\n")     # made up for this test
+    (tmp_path / "a.warc").write_bytes(page + text + again)
+    reader = warc.WarcReader(str(tmp_path))
+    rows = [r for part in reader.partitions() for batch in reader.read(part) for r in batch.to_pylist()]
+    assert [(r["record_type"], r["payload"]) for r in rows] == [
+        ("response", b"<p>"), ("conversion", b"a: b\r\n\r\nline"), ("revisit", None)]
