@@ -33,3 +33,10 @@ def test_report_jobs_use_no_python_udfs(spark, data_dir):
                  "lap_chart", "gap_to_leader", "tyre_degradation", "longest_streaks", "quarantine_report"]:
         plan = plan_of(getattr(jobs, name)(spark, landing_dir))
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_lap_rows_are_shuffled_once(spark, data_dir):
+    landing_dir = f"{data_dir}/sf0.001"
+    for name in ["overtakes_per_race", "gap_to_leader", "lap_time_stats"]:
+        assert plan_of(getattr(jobs, name)(spark, landing_dir)).count("Exchange ") == 1, name
+    assert plan_of(Processed(Landing(spark, landing_dir)).fact("lap_times")).count("Exchange ") == 1
