@@ -105,36 +105,37 @@ def undercut_success(proc: Processed, window_laps: int = 5, close_ms: int = 3000
     An attempt is a stop by a car running directly behind a rival (one place,
     within ``close_ms`` of elapsed race time on the lap before the stop) when
     the rival stops later, within ``window_laps`` laps.  It succeeds when, on
-    the lap after the rival's stop, the attacker runs ahead.  Each car has one
-    car directly ahead, so attempts are found with equi-joins, never by
-    pairing every car with every other.
+    the lap after the rival's stop, the attacker runs ahead.
+
+    A race's laps lie together, so the car one place ahead on each lap is found
+    there, and only close pairs meet the stops.
     """
-    from pitwall.plans.laps import gap_to_leader
-    laps = proc.fact("lap_times").select("race_id", "driver_id", "lap", "position")
-    elapsed = gap_to_leader(proc).select("race_id", "driver_id", "lap", "elapsed_ms")
-    running = laps.join(elapsed, ["race_id", "driver_id", "lap"], "left")
+    from pitwall.plans.laps import running_order
+    running = running_order(proc)
     stops = proc.fact("pit_stops").select("race_id", "driver_id", "lap").distinct()
-    before = running.select("race_id", "driver_id", (F.col("lap") + 1).alias("pit_lap"),
-                            F.col("position").alias("position_before"), F.col("elapsed_ms").alias("_a_ms"))
-    attacker = stops.withColumnRenamed("lap", "pit_lap").join(before, ["race_id", "driver_id", "pit_lap"])
-    ahead = running.select("race_id", F.col("driver_id").alias("rival_id"), (F.col("lap") + 1).alias("pit_lap"),
-                           (F.col("position") + 1).alias("position_before"), F.col("elapsed_ms").alias("_b_ms"))
-    pairs = attacker.filter(F.col("position_before").isNotNull()).join(
-        ahead, ["race_id", "pit_lap", "position_before"])
-    pairs = pairs.withColumn("gap_before_ms", F.col("_a_ms") - F.col("_b_ms")).filter(
-        F.col("gap_before_ms").between(0, close_ms))
+    places = Window.partitionBy("race_id", "lap").orderBy("position").rangeBetween(-1, -1)
+    ahead = F.collect_list(F.struct(F.col("driver_id").alias("rival_id"), F.col("elapsed_ms").alias("_b_ms"))).over(places)
+    before = (running.filter(F.col("position").isNotNull() & F.col("elapsed_ms").isNotNull()).withColumn("_ahead", ahead)
+              .select("race_id", "driver_id", (F.col("lap") + 1).alias("pit_lap"), F.col("position").alias("position_before"),
+                      F.col("elapsed_ms").alias("_a_ms"), F.explode("_ahead").alias("_rival")))
+    close = (before.select("race_id", "driver_id", "pit_lap", "position_before", "_rival.rival_id",
+                           (F.col("_a_ms") - F.col("_rival._b_ms")).alias("gap_before_ms"))
+             .filter(F.col("gap_before_ms").between(0, close_ms)))
+    pairs = stops.withColumnRenamed("lap", "pit_lap").join(close, ["race_id", "driver_id", "pit_lap"])
     rival_stops = stops.select("race_id", F.col("driver_id").alias("rival_id"), F.col("lap").alias("rival_pit_lap"))
     answered = pairs.join(rival_stops, ["race_id", "rival_id"]).filter(
         (F.col("rival_pit_lap") > F.col("pit_lap")) & (F.col("rival_pit_lap") <= F.col("pit_lap") + window_laps))
     answered = pick_one(answered.select("race_id", "driver_id", "rival_id", "pit_lap", "rival_pit_lap",
                                         "position_before", "gap_before_ms"),
                         ["race_id", "driver_id", "pit_lap", "rival_id"], [("rival_pit_lap", False)])
-    after_a = laps.select("race_id", "driver_id", (F.col("lap") - 1).alias("rival_pit_lap"),
-                          F.col("position").alias("position_after"))
-    after_b = laps.select("race_id", F.col("driver_id").alias("rival_id"), (F.col("lap") - 1).alias("rival_pit_lap"),
-                          F.col("position").alias("rival_position_after"))
-    judged = (answered.join(after_a, ["race_id", "driver_id", "rival_pit_lap"])
-              .join(after_b, ["race_id", "rival_id", "rival_pit_lap"]))
+    # Both cars are looked up in one map of a lap's positions.
+    laps_after = (running.select("race_id", (F.col("lap") - 1).alias("rival_pit_lap"), "driver_id", "position")
+                  .groupBy("race_id", "rival_pit_lap")
+                  .agg(F.map_from_entries(F.collect_list(F.struct("driver_id", "position"))).alias("_after")))
+    judged = (answered.join(laps_after, ["race_id", "rival_pit_lap"])
+              .filter(F.map_contains_key("_after", F.col("driver_id")) & F.map_contains_key("_after", F.col("rival_id")))
+              .withColumn("position_after", F.col("_after")[F.col("driver_id")])
+              .withColumn("rival_position_after", F.col("_after")[F.col("rival_id")]))
     return judged.withColumn("success", F.col("position_after") < F.col("rival_position_after")).select(
         "race_id", "driver_id", "rival_id", "pit_lap", "rival_pit_lap", "gap_before_ms", "position_before",
         "position_after", "rival_position_after", "success")
