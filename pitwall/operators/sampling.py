@@ -5,8 +5,8 @@ so the draw is repeatable and independent of partitioning.  A stratum of m rows
 keeps the k = ceil(fraction * m) rows with the smallest keys, which is a
 uniformly random k-subset.  To find them, keys are bucketed into ``buckets``
 ranges; a running count over the (small) per-stratum bucket histogram finds
-the bucket where the k-th key falls, rows below it are taken whole and only
-that one bucket - about m / buckets rows - is ranked.
+the bucket where the k-th key falls, rows below it are taken whole and that
+one bucket - about m / buckets rows - gives up its smallest keys.
 """
 
 from __future__ import annotations
@@ -32,9 +32,8 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], identity: Sequence[s
     boundary = (hist.filter(F.col("_cum") >= F.col("_k")).groupBy(*strata)
                 .agg(F.min(F.struct("_b", (F.col("_k") - F.col("_cum") + F.col("_c")).alias("_need"))).alias("_x"))
                 .select(*strata, F.col("_x._b").alias("_edge"), F.col("_x._need").alias("_need")))
-    tagged = rows.join(boundary, list(strata))
-    below = tagged.filter(F.col("_b") < F.col("_edge"))
-    edge = tagged.filter(F.col("_b") == F.col("_edge"))
+    # Rows beyond the boundary bucket go before anything is ranked.
+    near = rows.join(boundary, list(strata)).filter(F.col("_b") <= F.col("_edge"))
     order = Window.partitionBy(*strata, "_b").orderBy("_u", *identity)
-    edge = edge.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= F.col("_need")).drop("_r")
-    return below.unionByName(edge).select(*df.columns)
+    near = near.withColumn("_r", F.row_number().over(order))
+    return near.filter((F.col("_b") < F.col("_edge")) | (F.col("_r") <= F.col("_need"))).select(*df.columns)

@@ -40,3 +40,10 @@ def test_lap_rows_are_shuffled_once(spark, data_dir):
     for name in ["overtakes_per_race", "gap_to_leader", "lap_time_stats"]:
         assert plan_of(getattr(jobs, name)(spark, landing_dir)).count("Exchange ") == 1, name
     assert plan_of(Processed(Landing(spark, landing_dir)).fact("lap_times")).count("Exchange ") == 1
+
+
+def test_sample_and_undercuts_read_the_laps_few_times(spark, data_dir):
+    landing_dir = f"{data_dir}/sf0.001"
+    for name, most in [("stratified_lap_sample", 3), ("undercut_success", 2)]:
+        plan = plan_of(getattr(jobs, name)(spark, landing_dir))
+        assert sum("FileScan" in line and "lap_times.parquet" in line for line in plan.splitlines()) <= most, name
