@@ -38,11 +38,10 @@ def heavy_hitter_drivers_by_laps(proc: Processed, threshold: float = 0.01) -> Da
     """Drivers holding at least ``threshold`` of all lap rows, with their lap counts.
 
     Counts are exact: a grouped count is combined on the map side, so it costs
-    one small shuffle whatever the skew.
+    one small shuffle whatever the skew.  The total is the sum of these counts.
     """
-    laps = proc.fact("lap_times")
-    counts = laps.groupBy("driver_id").agg(F.count(F.lit(1)).alias("approx_laps"))
-    total = laps.count()
+    counts = proc.fact("lap_times").groupBy("driver_id").agg(F.count(F.lit(1)).alias("approx_laps")).checkpoint()
+    total = counts.agg(F.sum("approx_laps")).first()[0] or 0
     return (counts.filter(F.col("approx_laps") >= F.lit(threshold * total))
             .select("driver_id", "approx_laps", (F.col("approx_laps") / F.lit(float(total))).alias("share")))
 
