@@ -3,7 +3,8 @@
 Each round hangs a node's neighbours under its smallest neighbour, so long chains
 shrink in a logarithmic number of rounds and a hub costs one grouped minimum and a
 join, never the pairs of its neighbours.  Rounds are checkpointed to the session's
-shared checkpoint folder.
+shared checkpoint folder, and their joins merge sorted rows: broadcasts would pile up on
+the driver round after round.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ def _hang(edges: DataFrame, both_ways: bool) -> DataFrame:
     if both_ways:
         around = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    linked = around.join(least, "a")
+    linked = around.join(least.hint("merge"), "a")
     if both_ways:
         return linked.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
     return (linked.filter(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -4,6 +4,8 @@ A fingerprint's 16 four-bit segments are mapped to their bit counts.  Two finger
 that differ in d bits lie at most d apart in Manhattan distance between these count
 vectors, so near pairs meet in a grid cell at most d/2 from either one.  Pairs that
 meet are verified exactly.  The vector is one long: four bits hold each count.
+
+All tables here grow with the documents, so joins merge sorted rows and broadcast none.
 """
 
 from __future__ import annotations
@@ -69,9 +71,9 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     cells = distinct.select("bits", F.explode(F.transform(F.array(*[F.lit(m) for m in moves]),
                                                           lambda m: F.col("vector") + m)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.count("*").alias("n")).filter("n > 1")
-    members = cells.join(shared, "cell").checkpoint()
+    members = cells.join(shared.hint("merge"), "cell").checkpoint()
     small = members.filter(F.col("n") <= PAIRED_CELL).select("cell", "bits")
-    pairs = (small.withColumnRenamed("bits", "a").join(small.withColumnRenamed("bits", "b"), "cell")
+    pairs = (small.withColumnRenamed("bits", "a").join(small.withColumnRenamed("bits", "b").hint("merge"), "cell")
              .filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
              .select("a", "b"))
     flips = [F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)] + [F.lit(0)]
@@ -80,7 +82,7 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         variants = variants.select("bits", F.explode(F.transform(F.array(*flips), lambda f: F.col("near").bitwiseXOR(f)))
                                    .alias("near")).distinct()
     meeting = variants.groupBy("near").agg(F.min("bits").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return pairs.union(variants.join(meeting, "near").select(F.col("bits").alias("a"), "b")).distinct()
+    return pairs.union(variants.join(meeting.hint("merge"), "near").select(F.col("bits").alias("a"), "b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -94,10 +96,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     first = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     vectors = first.select("bits", segment_counts(F.col("bits")).alias("vector"))
     linked = components(near_links(vectors, max_bits)).withColumnRenamed("node", "bits")
-    grouped = first.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    grouped = first.join(linked.hint("merge"), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "component").select("bits", "component_id")
-    return (prints.join(named, "bits")
+    named = grouped.join(least.hint("merge"), "component").select("bits", "component_id")
+    return (prints.join(named.hint("merge"), "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from pitwall.llm import simhash
-from pitwall.llm.components import components
+from pitwall.llm.components import _hang, components
 
 
 def brute_components(prints: dict[int, int], max_bits: int) -> dict[int, int]:
@@ -50,3 +50,9 @@ def test_long_chain_is_one_component(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (3, 3), (None, 4)], "a long, b long")
     got = {r.node: r.component for r in components(chain).collect()}
     assert got == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+
+
+def test_rounds_of_components_broadcast_nothing(spark):
+    edges = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    for both_ways in (True, False):
+        assert "Broadcast" not in _hang(edges, both_ways)._jdf.queryExecution().executedPlan().toString()
