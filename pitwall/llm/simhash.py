@@ -112,4 +112,4 @@ def keep_first_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
     """The documents without all but the smallest id of each near-duplicate component."""
     later = (near_duplicates(docs, shingle_words, max_bits).filter("doc_id <> component_id")
              .select("doc_id").distinct())
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(later.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
