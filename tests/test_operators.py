@@ -40,6 +40,19 @@ def test_lowest_result_id_survives_and_conflicts_are_quarantined(spark):
     assert counts == {"null_key": 1, "conflicting_key": 2}
 
 
+def test_laps_of_a_batch_are_judged_in_one_shuffle(spark):
+    rows = [(1, 7, 1, 90), (1, 7, 1, 90), (1, 7, 2, 88), (1, 7, 2, 89), (2, 7, 1, None), (None, 7, 1, 80)]
+    raw = spark.createDataFrame([(race, d, lap, 1, None, ms, "d1") for race, d, lap, ms in rows],
+                                with_file_date(FEEDS["lap_times"].schema))
+    judged = validate.judged_rows(raw, FEEDS["lap_times"], F.floor(F.col("raceId") / 200))
+    assert sorted((r.raceId, r.lap, r.copies) for r in judged.collect()) == [(1, 1, 1), (1, 2, 2), (1, 2, 2), (2, 1, 1)]
+    rejected = validate.quarantined_rows(raw, FEEDS["lap_times"])
+    assert sorted(r.reason for r in rejected.collect()) == ["conflicting_key", "conflicting_key", "null_key"]
+    plan = spark.createDataFrame(raw.rdd, raw.schema).transform(lambda df: validate.quarantined_rows(df, FEEDS["lap_times"]))
+    # One shuffle removes copies of rows without a key, the other judges all rows that have one.
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_dimension_keeps_smallest_ref_nulls_last(spark):
     rows = [(1, "b", "B"), (1, "a", "A"), (1, None, "N"), (2, None, "X"), (None, "z", "Z"), (1, "a", "A")]
     df = spark.createDataFrame([(i, r, n, None, None, None, None, None, None, "d1") for i, r, n in rows],
