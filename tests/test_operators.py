@@ -53,6 +53,19 @@ def test_laps_of_a_batch_are_judged_in_one_shuffle(spark):
     assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
 
 
+def test_only_rows_that_share_a_key_are_compared_whole(spark):
+    laps = [(1, 7, 1, 90), (1, 7, 1, 90), (1, 7, 2, 88), (1, 7, 2, 89), (1, 7, 2, 89), (2, 7, 1, None), (None, 7, 1, 80)]
+    raw = spark.createDataFrame([(race, d, lap, 1, None, ms, "d1") for race, d, lap, ms in laps],
+                                with_file_date(FEEDS["lap_times"].schema))
+    counted = validate.counted_rows(raw, FEEDS["lap_times"])
+    assert "HashAggregate" not in counted._jdf.queryExecution().executedPlan().toString()
+    judged = validate.judged_shared_rows(counted, FEEDS["lap_times"])
+    assert sorted((r.lap, r.milliseconds, r.copies) for r in judged.collect()) == [(1, 90, 1), (2, 88, 2), (2, 89, 2)]
+    loaded = validate.loaded_rows(counted, judged)
+    assert loaded.columns == raw.columns
+    assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, validate.fact_rows(raw, FEEDS["lap_times"]).collect()))
+
+
 def test_dimension_keeps_smallest_ref_nulls_last(spark):
     rows = [(1, "b", "B"), (1, "a", "A"), (1, None, "N"), (2, None, "X"), (None, "z", "Z"), (1, "a", "A")]
     df = spark.createDataFrame([(i, r, n, None, None, None, None, None, None, "d1") for i, r, n in rows],
