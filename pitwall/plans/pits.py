@@ -144,25 +144,32 @@ def undercut_success(proc: Processed, window_laps: int = 5, close_ms: int = 3000
 CLUSTER_NAMES = ["routine", "slow", "suspended"]   # clusters in increasing stationary time
 
 
+def stop_times(proc: Processed) -> DataFrame:
+    """How many ``stops`` of each season took each stationary time."""
+    races = proc.dimension("races").select("race_id", "race_year")
+    return (proc.fact("pit_stops").filter(F.col("milliseconds") > 0).join(races, "race_id")
+            .groupBy("race_year", "milliseconds").agg(F.count(F.lit(1)).alias("stops")))
+
+
 def pit_duration_clusters(proc: Processed, seed: int = 7) -> DataFrame:
     """Stops clustered by stationary time into routine, slow and suspended-race stops, per season.
 
     One k-means model (k = 3) is fitted on log stationary time over all stops
     (distributed training), clusters are named by increasing centre, and each
-    season reports its stops per cluster with their spread.
+    season reports its stops per cluster with their spread.  Stops of one season
+    that took equally long are one row, weighted by their number.
     """
-    races = proc.dimension("races").select("race_id", "race_year")
-    stops = (proc.fact("pit_stops").filter(F.col("milliseconds") > 0).join(races, "race_id")
-             .withColumn("log_ms", F.log(F.col("milliseconds").cast("double"))))
-    features = VectorAssembler(inputCols=["log_ms"], outputCol="features").transform(stops)
-    model = KMeans(k=len(CLUSTER_NAMES), seed=seed, featuresCol="features", predictionCol="cluster_id").fit(features)
+    times = stop_times(proc).withColumn("log_ms", F.log(F.col("milliseconds").cast("double")))
+    features = VectorAssembler(inputCols=["log_ms"], outputCol="features").transform(times)
+    model = KMeans(k=len(CLUSTER_NAMES), seed=seed, featuresCol="features", predictionCol="cluster_id",
+                   weightCol="stops").fit(features)
     centres = sorted((float(c[0]), i) for i, c in enumerate(model.clusterCenters()))
     names = F.create_map(*[x for rank, (_, i) in enumerate(centres)
                            for x in (F.lit(i), F.lit(CLUSTER_NAMES[rank]))])
     labelled = model.transform(features).withColumn("cluster", names[F.col("cluster_id")])
     return labelled.groupBy("race_year", "cluster").agg(
-        F.count(F.lit(1)).alias("stops"), F.min("milliseconds").alias("min_ms"),
-        median("milliseconds").alias("median_ms"), F.max("milliseconds").alias("max_ms"))
+        F.sum("stops").alias("stops"), F.min("milliseconds").alias("min_ms"),
+        median("milliseconds", "stops").alias("median_ms"), F.max("milliseconds").alias("max_ms"))
 
 
 # --- the same results stated in SQL (DuckDB), for the tests -----------------

@@ -73,3 +73,12 @@ def test_pit_clusters_are_ordered_by_duration(spark, data_dir):
         bounds[r.cluster] = (min(lo, r.min_ms), max(hi, r.max_ms))
     present = [c for c in pits.CLUSTER_NAMES if c in bounds]
     assert all(bounds[a][1] < bounds[b][0] for a, b in zip(present, present[1:]))
+
+
+def test_stops_that_took_equally_long_are_one_weighted_row(spark, data_dir):
+    proc = Processed(Landing(spark, f"{data_dir}/sf0.01"))
+    years = {r.race_id: r.race_year for r in proc.dimension("races").collect()}
+    want = collections.Counter((years[s.race_id], s.milliseconds) for s in proc.fact("pit_stops").collect()
+                               if s.race_id in years and (s.milliseconds or 0) > 0)
+    assert {(r.race_year, r.milliseconds): r.stops for r in pits.stop_times(proc).collect()} == want
+    assert sum(r.stops for r in pits.pit_duration_clusters(proc).collect()) == sum(want.values())
