@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import pits, seasons
 from pitwall.plans.processed import Processed
-from pitwall.sources.landing import Landing
+from pitwall.sources.landing import Landing, with_file_date
+from pitwall.sources.schemas import FEEDS
 
 
 def test_title_clinch_is_the_first_safe_round(spark, data_dir):
@@ -75,10 +76,16 @@ def test_pit_clusters_are_ordered_by_duration(spark, data_dir):
     assert all(bounds[a][1] < bounds[b][0] for a, b in zip(present, present[1:]))
 
 
-def test_stops_that_took_equally_long_are_one_weighted_row(spark, data_dir):
-    proc = Processed(Landing(spark, f"{data_dir}/sf0.01"))
-    years = {r.race_id: r.race_year for r in proc.dimension("races").collect()}
-    want = collections.Counter((years[s.race_id], s.milliseconds) for s in proc.fact("pit_stops").collect()
-                               if s.race_id in years and (s.milliseconds or 0) > 0)
-    assert {(r.race_year, r.milliseconds): r.stops for r in pits.stop_times(proc).collect()} == want
-    assert sum(r.stops for r in pits.pit_duration_clusters(proc).collect()) == sum(want.values())
+def test_stops_that_took_equally_long_are_one_weighted_row(spark, tmp_path):
+    times = [21_000, 21_000, 21_000, 22_000, 26_000, 26_000, 900_000, None, 0]
+    landing = Landing(spark, str(tmp_path))
+    for name, rows in {"races": [(1, 2020), (2, 2020)],
+                       "pit_stops": [(1 + i % 2, i, 1, ms) for i, ms in enumerate(times)]}.items():
+        names = {"races": ["raceId", "year"], "pit_stops": ["raceId", "driverId", "stop", "milliseconds"]}[name]
+        schema = with_file_date(FEEDS[name].schema)
+        full = [tuple({**dict(zip(names, row)), "file_date": "2021-03-21"}.get(f.name) for f in schema) for row in rows]
+        spark.createDataFrame(full, schema).write.parquet(landing.path(name))
+    proc = Processed(landing)
+    assert {(r.race_year, r.milliseconds, r.stops) for r in pits.stop_times(proc).collect()} == {
+        (2020, 21_000, 3), (2020, 22_000, 1), (2020, 26_000, 2), (2020, 900_000, 1)}
+    assert sum(r.stops for r in pits.pit_duration_clusters(proc).collect()) == 7
